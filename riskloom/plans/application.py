@@ -453,3 +453,80 @@ def median_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_group_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age in years, its right-closed age group and young / retirement-age flags."""
     return age_group_features(read_table(spark, data_dir, "application"))
+
+
+# ---------------------------------------------------------------- SQL twins (DuckDB dialect)
+
+BASIC_FEATURES_SQL = """
+WITH a AS (
+  SELECT * REPLACE (CASE WHEN DAYS_EMPLOYED = 365243 THEN NULL ELSE DAYS_EMPLOYED END AS DAYS_EMPLOYED)
+  FROM application
+), e AS (
+  SELECT *,
+    (CASE WHEN EXT_SOURCE_1 IS NULL THEN 0 ELSE 1 END + CASE WHEN EXT_SOURCE_2 IS NULL THEN 0 ELSE 1 END
+     + CASE WHEN EXT_SOURCE_3 IS NULL THEN 0 ELSE 1 END) AS n_ext,
+    coalesce(EXT_SOURCE_1, 0) + coalesce(EXT_SOURCE_2, 0) + coalesce(EXT_SOURCE_3, 0) AS s_ext
+  FROM a
+), m AS (SELECT *, CASE WHEN n_ext > 0 THEN s_ext / n_ext END AS mean_ext FROM e)
+SELECT SK_ID_CURR,
+  -DAYS_BIRTH / 365 AS AGE_YEARS,
+  -DAYS_EMPLOYED / 365 AS EMPLOYED_YEARS,
+  AMT_CREDIT / AMT_INCOME_TOTAL AS CREDIT_INCOME_RATIO,
+  AMT_ANNUITY / AMT_INCOME_TOTAL AS ANNUITY_INCOME_RATIO,
+  AMT_CREDIT / AMT_ANNUITY AS CREDIT_TERM,
+  AMT_GOODS_PRICE / AMT_CREDIT AS GOODS_PRICE_CREDIT_RATIO,
+  AMT_INCOME_TOTAL / (CNT_FAM_MEMBERS + 1) AS INCOME_PER_PERSON,
+  CNT_CHILDREN / CNT_FAM_MEMBERS AS CHILDREN_RATIO,
+  (coalesce(FLAG_DOCUMENT_2,0) + coalesce(FLAG_DOCUMENT_3,0) + coalesce(FLAG_DOCUMENT_4,0) + coalesce(FLAG_DOCUMENT_5,0)
+   + coalesce(FLAG_DOCUMENT_6,0) + coalesce(FLAG_DOCUMENT_7,0) + coalesce(FLAG_DOCUMENT_8,0) + coalesce(FLAG_DOCUMENT_9,0)
+   + coalesce(FLAG_DOCUMENT_10,0) + coalesce(FLAG_DOCUMENT_11,0) + coalesce(FLAG_DOCUMENT_12,0)
+   + coalesce(FLAG_DOCUMENT_13,0) + coalesce(FLAG_DOCUMENT_14,0) + coalesce(FLAG_DOCUMENT_15,0)
+   + coalesce(FLAG_DOCUMENT_16,0) + coalesce(FLAG_DOCUMENT_17,0) + coalesce(FLAG_DOCUMENT_18,0)
+   + coalesce(FLAG_DOCUMENT_19,0) + coalesce(FLAG_DOCUMENT_20,0) + coalesce(FLAG_DOCUMENT_21,0))::BIGINT AS DOCUMENT_COUNT,
+  mean_ext AS EXT_SOURCE_MEAN,
+  CASE WHEN n_ext > 1 THEN sqrt((coalesce((EXT_SOURCE_1 - mean_ext) ^ 2, 0) + coalesce((EXT_SOURCE_2 - mean_ext) ^ 2, 0)
+                                 + coalesce((EXT_SOURCE_3 - mean_ext) ^ 2, 0)) / (n_ext - 1)) END AS EXT_SOURCE_STD,
+  EXT_SOURCE_1 * EXT_SOURCE_2 * EXT_SOURCE_3 AS EXT_SOURCE_PROD
+FROM m
+"""
+
+LEAN_RATIOS_SQL = """
+SELECT SK_ID_CURR, AMT_ANNUITY / AMT_CREDIT AS PAYMENT_RATE, AMT_INCOME_TOTAL / AMT_CREDIT AS INCOME_CREDIT_PERC
+FROM application
+"""
+
+COMPACT_RATIOS_SQL = """
+SELECT SK_ID_CURR,
+  AMT_INCOME_TOTAL / AMT_CREDIT AS INCOME_CREDIT_PERC,
+  AMT_ANNUITY / AMT_INCOME_TOTAL AS ANNUITY_INCOME_PERC,
+  AMT_CREDIT / AMT_ANNUITY AS CREDIT_TERM,
+  AMT_INCOME_TOTAL / CNT_FAM_MEMBERS AS INCOME_PER_PERSON,
+  AMT_ANNUITY / AMT_CREDIT AS PAYMENT_RATE,
+  (CASE WHEN DAYS_EMPLOYED = 365243 THEN NULL ELSE DAYS_EMPLOYED END) / DAYS_BIRTH AS DAYS_EMPLOYED_PERC
+FROM application
+"""
+
+AGE_GROUPS_SQL = """
+WITH a AS (SELECT SK_ID_CURR, -DAYS_BIRTH / 365 AS AGE_YEARS FROM application)
+SELECT SK_ID_CURR, AGE_YEARS,
+  CASE WHEN AGE_YEARS > 0 AND AGE_YEARS <= 25 THEN 'very_young' WHEN AGE_YEARS > 25 AND AGE_YEARS <= 35 THEN 'young'
+       WHEN AGE_YEARS > 35 AND AGE_YEARS <= 45 THEN 'middle' WHEN AGE_YEARS > 45 AND AGE_YEARS <= 55 THEN 'senior'
+       WHEN AGE_YEARS > 55 AND AGE_YEARS <= 100 THEN 'old' END AS AGE_GROUP,
+  (CASE WHEN AGE_YEARS > 0 AND AGE_YEARS <= 25 THEN 0 WHEN AGE_YEARS > 25 AND AGE_YEARS <= 35 THEN 1
+       WHEN AGE_YEARS > 35 AND AGE_YEARS <= 45 THEN 2 WHEN AGE_YEARS > 45 AND AGE_YEARS <= 55 THEN 3
+       WHEN AGE_YEARS > 55 AND AGE_YEARS <= 100 THEN 4 END)::INTEGER AS AGE_GROUP_INDEX,
+  (CASE WHEN AGE_YEARS < 30 THEN 1 ELSE 0 END)::INTEGER AS YOUNG_AGE,
+  (CASE WHEN AGE_YEARS > 60 THEN 1 ELSE 0 END)::INTEGER AS RETIREMENT_AGE
+FROM a
+"""
+
+MEDIAN_FLAGS_SQL = """
+WITH a AS (SELECT *, TARGET IS NULL AS g FROM application),
+m AS (SELECT g, median(AMT_CREDIT) AS mc, median(AMT_INCOME_TOTAL) AS mi FROM a GROUP BY g)
+SELECT SK_ID_CURR,
+  (CASE WHEN AMT_CREDIT > mc THEN 1 ELSE 0 END)::INTEGER AS HIGH_CREDIT,
+  (CASE WHEN AMT_INCOME_TOTAL < mi THEN 1 ELSE 0 END)::INTEGER AS LOW_INCOME,
+  ((CASE WHEN AMT_CREDIT > mc THEN 1 ELSE 0 END) * (CASE WHEN AMT_INCOME_TOTAL < mi THEN 1 ELSE 0 END))::INTEGER
+    AS HIGH_CREDIT_LOW_INCOME
+FROM a JOIN m USING (g)
+"""

@@ -204,3 +204,28 @@ def bureau_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def bureau_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly bureau history reduced to each credit, then to each applicant."""
     return monthly_rollup(read_table(spark, data_dir, "bureau"), read_table(spark, data_dir, "bureau_balance"))
+
+
+# ---------------------------------------------------------------- SQL twins (DuckDB dialect)
+
+LEAN_ROLLUP_SQL = """
+SELECT SK_ID_CURR,
+  min(DAYS_CREDIT) AS BURO_DAYS_CREDIT_MIN, max(DAYS_CREDIT) AS BURO_DAYS_CREDIT_MAX,
+  avg(DAYS_CREDIT) AS BURO_DAYS_CREDIT_MEAN, var_samp(DAYS_CREDIT) AS BURO_DAYS_CREDIT_VAR,
+  min(DAYS_CREDIT_ENDDATE) AS BURO_DAYS_CREDIT_ENDDATE_MIN, max(DAYS_CREDIT_ENDDATE) AS BURO_DAYS_CREDIT_ENDDATE_MAX,
+  avg(DAYS_CREDIT_ENDDATE) AS BURO_DAYS_CREDIT_ENDDATE_MEAN,
+  avg(AMT_CREDIT_MAX_OVERDUE) AS BURO_AMT_CREDIT_MAX_OVERDUE_MEAN,
+  max(AMT_CREDIT_SUM) AS BURO_AMT_CREDIT_SUM_MAX, avg(AMT_CREDIT_SUM) AS BURO_AMT_CREDIT_SUM_MEAN,
+  coalesce(sum(AMT_CREDIT_SUM), 0) AS BURO_AMT_CREDIT_SUM_SUM
+FROM bureau WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
+"""
+
+MONTHLY_ROLLUP_SQL = """
+WITH c AS (
+  SELECT SK_ID_BUREAU, min(MONTHS_BALANCE)::DOUBLE AS mn, max(MONTHS_BALANCE)::DOUBLE AS mx, count(*)::DOUBLE AS sz
+  FROM bureau_balance WHERE SK_ID_BUREAU IS NOT NULL GROUP BY SK_ID_BUREAU
+)
+SELECT b.SK_ID_CURR, min(c.mn) AS BURO_MONTHS_BALANCE_MIN_MIN, max(c.mx) AS BURO_MONTHS_BALANCE_MAX_MAX,
+  avg(c.sz) AS BURO_MONTHS_BALANCE_SIZE_MEAN, coalesce(sum(c.sz), 0) AS BURO_MONTHS_BALANCE_SIZE_SUM
+FROM bureau b LEFT JOIN c USING (SK_ID_BUREAU) WHERE b.SK_ID_CURR IS NOT NULL GROUP BY b.SK_ID_CURR
+"""

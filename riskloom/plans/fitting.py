@@ -172,3 +172,13 @@ def kfold(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> Dat
 def stratified_kfold(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Labelled applicants in k folds that keep the default ratio."""
     return assign_folds(_labelled(spark, data_dir), KEY, k, seed, stratify="TARGET").select(KEY, "TARGET", "FOLD")
+
+
+# ---------------------------------------------------------------- SQL twins (DuckDB dialect)
+
+NUMERIC_STATUS_SQL = """
+SELECT SK_ID_BUREAU, MONTHS_BALANCE,
+  CASE WHEN regexp_matches(trim(STATUS), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+       THEN try_cast(trim(STATUS) AS DOUBLE) END AS STATUS_NUM
+FROM bureau_balance
+"""

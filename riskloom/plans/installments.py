@@ -179,3 +179,36 @@ def installment_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def inf_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid-share statistics per applicant with infinities and undefined values nulled."""
     return payment_share_stats(_ins(spark, data_dir))
+
+
+# ---------------------------------------------------------------- SQL twins (DuckDB dialect)
+
+LEAN_ROLLUP_SQL = """
+WITH i AS (
+  SELECT SK_ID_CURR, CASE WHEN AMT_PAYMENT = 0 AND AMT_INSTALMENT = 0 THEN NULL ELSE AMT_PAYMENT / AMT_INSTALMENT END AS pp,
+    AMT_INSTALMENT - AMT_PAYMENT AS pd,
+    coalesce(greatest(DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT, 0), 0) AS dpd
+  FROM installments_payments WHERE SK_ID_CURR IS NOT NULL
+)
+SELECT SK_ID_CURR, avg(pp) AS INSTAL_PAYMENT_PERC_MEAN, var_samp(pp) AS INSTAL_PAYMENT_PERC_VAR,
+  avg(pd) AS INSTAL_PAYMENT_DIFF_MEAN, var_samp(pd) AS INSTAL_PAYMENT_DIFF_VAR,
+  max(dpd) AS INSTAL_DPD_MAX, avg(dpd) AS INSTAL_DPD_MEAN, coalesce(sum(dpd), 0) AS INSTAL_DPD_SUM
+FROM i GROUP BY SK_ID_CURR
+"""
+
+PAYMENT_SHARE_SQL = """
+WITH i AS (
+  SELECT SK_ID_CURR, CASE WHEN AMT_PAYMENT = 0 AND AMT_INSTALMENT = 0 THEN NULL ELSE AMT_PAYMENT / AMT_INSTALMENT END AS pp
+  FROM installments_payments WHERE SK_ID_CURR IS NOT NULL
+), a AS (
+  SELECT SK_ID_CURR, avg(pp) AS m, max(pp) AS mx, min(pp) AS mn, coalesce(sum(pp), 0) AS s, var_samp(pp) AS v
+  FROM i GROUP BY SK_ID_CURR
+)
+SELECT SK_ID_CURR,
+  CASE WHEN isfinite(m) THEN m END AS INSTAL_PAYMENT_PERC_MEAN,
+  CASE WHEN isfinite(mx) THEN mx END AS INSTAL_PAYMENT_PERC_MAX,
+  CASE WHEN isfinite(mn) THEN mn END AS INSTAL_PAYMENT_PERC_MIN,
+  CASE WHEN isfinite(s) THEN s END AS INSTAL_PAYMENT_PERC_SUM,
+  CASE WHEN isfinite(v) THEN v END AS INSTAL_PAYMENT_PERC_VAR
+FROM a
+"""

@@ -184,3 +184,43 @@ def recent_applications_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentinel_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 365243 code replaced by missing in the day columns of earlier applications."""
     return sentinel_nulled(read_table(spark, data_dir, "previous_application"))
+
+
+# ---------------------------------------------------------------- SQL twins (DuckDB dialect)
+
+LEAN_ROLLUP_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN AMT_APPLICATION = 0 AND AMT_CREDIT = 0 THEN NULL ELSE AMT_APPLICATION / AMT_CREDIT END
+    AS APP_CREDIT_PERC
+  FROM previous_application
+)
+SELECT SK_ID_CURR,
+  min(AMT_ANNUITY) AS PREV_AMT_ANNUITY_MIN, max(AMT_ANNUITY) AS PREV_AMT_ANNUITY_MAX, avg(AMT_ANNUITY) AS PREV_AMT_ANNUITY_MEAN,
+  min(AMT_APPLICATION) AS PREV_AMT_APPLICATION_MIN, max(AMT_APPLICATION) AS PREV_AMT_APPLICATION_MAX,
+  avg(AMT_APPLICATION) AS PREV_AMT_APPLICATION_MEAN,
+  min(AMT_CREDIT) AS PREV_AMT_CREDIT_MIN, max(AMT_CREDIT) AS PREV_AMT_CREDIT_MAX, avg(AMT_CREDIT) AS PREV_AMT_CREDIT_MEAN,
+  min(APP_CREDIT_PERC) AS PREV_APP_CREDIT_PERC_MIN, max(APP_CREDIT_PERC) AS PREV_APP_CREDIT_PERC_MAX,
+  avg(APP_CREDIT_PERC) AS PREV_APP_CREDIT_PERC_MEAN,
+  avg(CNT_PAYMENT) AS PREV_CNT_PAYMENT_MEAN, coalesce(sum(CNT_PAYMENT), 0) AS PREV_CNT_PAYMENT_SUM
+FROM p WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
+"""
+
+RECENT_MEANS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY SK_ID_CURR ORDER BY DAYS_DECISION ASC NULLS LAST, SK_ID_PREV ASC) AS rn
+  FROM previous_application WHERE SK_ID_CURR IS NOT NULL
+)
+SELECT SK_ID_CURR, avg(AMT_APPLICATION) AS PREV_RECENT_AMT_APPLICATION_MEAN,
+  avg(AMT_CREDIT) AS PREV_RECENT_AMT_CREDIT_MEAN, avg(DAYS_DECISION) AS PREV_RECENT_DAYS_DECISION_MEAN
+FROM r WHERE rn <= 3 GROUP BY SK_ID_CURR
+"""
+
+SENTINEL_NULLED_SQL = """
+SELECT SK_ID_PREV, DAYS_DECISION,
+  CASE WHEN DAYS_FIRST_DRAWING = 365243 THEN NULL ELSE DAYS_FIRST_DRAWING END AS DAYS_FIRST_DRAWING,
+  CASE WHEN DAYS_FIRST_DUE = 365243 THEN NULL ELSE DAYS_FIRST_DUE END AS DAYS_FIRST_DUE,
+  CASE WHEN DAYS_LAST_DUE_1ST_VERSION = 365243 THEN NULL ELSE DAYS_LAST_DUE_1ST_VERSION END AS DAYS_LAST_DUE_1ST_VERSION,
+  CASE WHEN DAYS_LAST_DUE = 365243 THEN NULL ELSE DAYS_LAST_DUE END AS DAYS_LAST_DUE,
+  CASE WHEN DAYS_TERMINATION = 365243 THEN NULL ELSE DAYS_TERMINATION END AS DAYS_TERMINATION
+FROM previous_application
+"""

@@ -213,3 +213,71 @@ def rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate per value of each applicant category column."""
     app = read_table(spark, data_dir, "application", [KEY, "TARGET", *RATE_CATEGORY_COLUMNS])
     return category_rates(app)
+
+
+# ---------------------------------------------------------------- SQL twins (DuckDB dialect)
+
+REFUSAL_RATES_SQL = """
+WITH n AS (
+  SELECT SK_ID_CURR, count(*) FILTER (WHERE NAME_CONTRACT_STATUS = 'Refused') AS k
+  FROM previous_application WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
+), a AS (
+  SELECT a.TARGET, coalesce(n.k, 0) AS k
+  FROM application a LEFT JOIN n USING (SK_ID_CURR) WHERE a.TARGET IS NOT NULL
+), b AS (
+  SELECT TARGET, CASE WHEN k > -1 AND k <= 0 THEN '0' WHEN k > 0 AND k <= 1 THEN '1'
+                      WHEN k > 1 AND k <= 2 THEN '2' WHEN k > 2 AND k <= 100 THEN '3+' END AS REFUSED_BIN
+  FROM a
+)
+SELECT REFUSED_BIN, count(*)::BIGINT AS APPLICANTS, count(*) FILTER (WHERE TARGET = 1)::BIGINT AS DEFAULTS,
+       100.0 * count(*) FILTER (WHERE TARGET = 1) / count(*) AS DEFAULT_RATE
+FROM b WHERE REFUSED_BIN IS NOT NULL GROUP BY REFUSED_BIN
+"""
+
+ACTIVE_CREDIT_RATES_SQL = """
+WITH n AS (
+  SELECT SK_ID_CURR, count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active') AS k
+  FROM bureau WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
+), a AS (
+  SELECT a.TARGET, coalesce(n.k, 0) AS k
+  FROM application a LEFT JOIN n USING (SK_ID_CURR) WHERE a.TARGET IS NOT NULL
+), b AS (
+  SELECT TARGET, CASE WHEN k > -1 AND k <= 0 THEN '0' WHEN k > 0 AND k <= 1 THEN '1'
+                      WHEN k > 1 AND k <= 2 THEN '2' WHEN k > 2 AND k <= 100 THEN '3+' END AS ACTIVE_BIN
+  FROM a
+)
+SELECT ACTIVE_BIN, count(*)::BIGINT AS APPLICANTS, count(*) FILTER (WHERE TARGET = 1)::BIGINT AS DEFAULTS,
+       100.0 * count(*) FILTER (WHERE TARGET = 1) / count(*) AS DEFAULT_RATE
+FROM b WHERE ACTIVE_BIN IS NOT NULL GROUP BY ACTIVE_BIN
+"""
+
+LATENESS_RATES_SQL = """
+WITH m AS (
+  SELECT SK_ID_CURR, avg(CASE WHEN DAYS_ENTRY_PAYMENT IS NOT NULL AND DAYS_INSTALMENT IS NOT NULL
+                           THEN greatest(DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT, 0) END) AS m
+  FROM installments_payments WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
+), b AS (
+  SELECT a.TARGET, CASE WHEN m > -1 AND m <= 0 THEN '0' WHEN m > 0 AND m <= 1 THEN '0-1'
+                        WHEN m > 1 AND m <= 5 THEN '1-5' WHEN m > 5 AND m <= 1000 THEN '>5' END AS DPD_BIN
+  FROM application a JOIN m USING (SK_ID_CURR) WHERE a.TARGET IS NOT NULL AND m.m IS NOT NULL
+)
+SELECT DPD_BIN, count(*)::BIGINT AS APPLICANTS, count(*) FILTER (WHERE TARGET = 1)::BIGINT AS DEFAULTS,
+       100.0 * count(*) FILTER (WHERE TARGET = 1) / count(*) AS DEFAULT_RATE
+FROM b WHERE DPD_BIN IS NOT NULL GROUP BY DPD_BIN
+"""
+
+CATEGORY_RATES_SQL = """
+WITH l AS (
+  UNPIVOT (SELECT TARGET, CODE_GENDER, NAME_CONTRACT_TYPE, FLAG_OWN_CAR, FLAG_OWN_REALTY, NAME_INCOME_TYPE,
+                  NAME_EDUCATION_TYPE, NAME_FAMILY_STATUS, NAME_HOUSING_TYPE
+           FROM application WHERE TARGET IS NOT NULL)
+  ON CODE_GENDER, NAME_CONTRACT_TYPE, FLAG_OWN_CAR, FLAG_OWN_REALTY, NAME_INCOME_TYPE,
+     NAME_EDUCATION_TYPE, NAME_FAMILY_STATUS, NAME_HOUSING_TYPE
+  INTO NAME COLUMN_NAME VALUE VALUE
+), r AS (
+  SELECT COLUMN_NAME, VALUE, count(*)::BIGINT AS APPLICANTS, count(*) FILTER (WHERE TARGET = 1)::BIGINT AS DEFAULTS,
+         100.0 * count(*) FILTER (WHERE TARGET = 1) / count(*) AS DEFAULT_RATE
+  FROM l WHERE VALUE IS NOT NULL GROUP BY COLUMN_NAME, VALUE
+)
+SELECT *, row_number() OVER (PARTITION BY COLUMN_NAME ORDER BY DEFAULT_RATE DESC, VALUE ASC)::INTEGER AS RANK FROM r
+"""
