@@ -58,15 +58,27 @@ def one_hot_specs(
 ) -> list[tuple[str, Column]]:
     """(name, indicator) pairs: ``COL_value``, plus ``COL__OTHER`` and ``COL_nan`` when needed."""
     out = []
+    seen: set[str] = set()
+
+    def unique(name: str) -> str:
+        # Values differing only in case ('Closed', 'CLOSED') would give names
+        # that Spark resolves case-insensitively; later ones get a suffix.
+        n, i = name, 1
+        while n.lower() in seen:
+            i += 1
+            n = f"{name}_{i}"
+        seen.add(n.lower())
+        return n
+
     for c in cols:
         values = [v for v in vocab.get(c, []) if v is not None]
         x = F.col(c).cast("string")
         for v in values:
-            out.append((f"{c}_{v}", F.coalesce(x == F.lit(v), F.lit(False)).cast("int")))
+            out.append((unique(f"{c}_{v}"), F.coalesce(x == F.lit(v), F.lit(False)).cast("int")))
         if None in vocab.get(c, []):
-            out.append((f"{c}__OTHER", (x.isNotNull() & ~x.isin(values)).cast("int")))
+            out.append((unique(f"{c}__OTHER"), (x.isNotNull() & ~x.isin(values)).cast("int")))
         if null_category:
-            out.append((f"{c}_nan", x.isNull().cast("int")))
+            out.append((unique(f"{c}_nan"), x.isNull().cast("int")))
     return out
 
 
@@ -104,14 +116,26 @@ def label_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return distinct.select("COLUMN_NAME", "VALUE", (F.row_number().over(w) - 1).cast("int").alias("CODE"))
 
 
-def apply_label_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Replace text columns by their codes (a value unseen at fit time gets missing)."""
-    table: dict[str, dict[str, int]] = {c: {} for c in cols}
-    for r in codes.collect():
-        table.setdefault(r["COLUMN_NAME"], {})[r["VALUE"]] = r["CODE"]
+MAX_INLINE_CODES = 10_000
+
+
+def apply_label_codes(
+    df: DataFrame, codes: DataFrame, cols: Sequence[str], max_inline: int = MAX_INLINE_CODES
+) -> DataFrame:
+    """Replace text columns by their codes (a value unseen at fit time gets missing).
+
+    Columns with at most ``max_inline`` codes use an inlined map lookup; the
+    codes of larger (free-text) columns are joined instead of collected.
+    """
+    codes = codes.where(F.col("COLUMN_NAME").isin(list(cols)))
+    sizes = {r["COLUMN_NAME"]: r["n"] for r in codes.groupBy("COLUMN_NAME").agg(F.count(F.lit(1)).alias("n")).collect()}
+    small = [c for c in cols if sizes.get(c, 0) <= max_inline]
+    table: dict[str, dict[str, int]] = {c: {} for c in small}
+    for r in codes.where(F.col("COLUMN_NAME").isin(small)).collect():
+        table[r["COLUMN_NAME"]][r["VALUE"]] = r["CODE"]
     out = []
     for c in df.columns:
-        if c in table and c in cols:
+        if c in table:
             m = table[c]
             if m:
                 lookup = F.create_map(*[x for k, v in sorted(m.items()) for x in (F.lit(k), F.lit(v))])
@@ -120,7 +144,17 @@ def apply_label_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> D
                 out.append(F.lit(None).cast("int").alias(c))
         else:
             out.append(F.col(c))
-    return df.select(*out)
+    res = df.select(*out)
+    for c in cols:
+        if c in table:
+            continue
+        side = codes.where(F.col("COLUMN_NAME") == c).select(F.col("VALUE").alias("_lv"), F.col("CODE").alias("_lc"))
+        res = (
+            res.join(side, F.coalesce(F.col(c), F.lit(MISSING)) == F.col("_lv"), "left")
+            .withColumn(c, F.col("_lc"))
+            .drop("_lv", "_lc")
+        )
+    return res
 
 
 def fit_medians(df: DataFrame, cols: Sequence[str], exact: bool = True) -> dict[str, float | None]:
