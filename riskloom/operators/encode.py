@@ -157,9 +157,18 @@ def apply_label_codes(
     return res
 
 
-def fit_medians(df: DataFrame, cols: Sequence[str], exact: bool = True) -> dict[str, float | None]:
-    """Median of each column's finite present values (one row per column collected)."""
+def fit_medians(
+    df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10_000
+) -> dict[str, float | None]:
+    """Median of each column's finite present values (one row per column collected).
+
+    ``exact=False`` reads every median from one sketch aggregation in a single
+    pass (rank error at most n / accuracy), which is what per-fold model fills use.
+    """
     clean = df.select(*[finite_or_null(c).alias(c) for c in cols])
+    if not exact:
+        row = clean.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in cols]).first()
+        return {c: row[c] for c in cols}
     rows = median_values(clean, cols, exact=exact).collect()
     out: dict[str, float | None] = {c: None for c in cols}
     for r in rows:
