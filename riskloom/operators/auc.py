@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.ranking import ROWS_PER_BUCKET, _G, _with_group, prefix_sums
+from riskloom.operators.ranking import _G, _with_group, prefix_sums
 
 
 def roc_auc(
@@ -21,7 +21,7 @@ def roc_auc(
     score: str,
     label: str,
     by: Sequence[str] = (),
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One row per group: N_POS, N_NEG and AUC (missing if either class is empty).
 
@@ -33,7 +33,7 @@ def roc_auc(
         F.count_if(F.col(label) == 1).alias("_pos"),
         F.count_if(F.col(label) != 1).alias("_neg"),
     )
-    ranked = prefix_sums(counts, keys, score, ["_neg"], rows_per_bucket)
+    ranked = prefix_sums(counts, keys, score, ["_neg"], buckets)
     out = ranked.groupBy(*keys).agg(
         F.sum("_pos").cast("long").alias("N_POS"),
         F.sum("_neg").cast("long").alias("N_NEG"),

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.ranking import ROWS_PER_BUCKET, row_positions
+from riskloom.operators.ranking import row_positions
 
 
 def assign_folds(
@@ -23,11 +23,11 @@ def assign_folds(
     seed: int = 42,
     stratify: str | None = None,
     out: str = "FOLD",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``out`` in 0..k-1; stratified by ``stratify`` when given."""
     by = [stratify] if stratify else []
-    pos = row_positions(df, by, key, seed, rows_per_bucket, out="_pos")
+    pos = row_positions(df, by, key, seed, buckets, out="_pos")
     return pos.withColumn(out, (F.col("_pos") % k).cast("int")).drop("_pos")
 
 
@@ -50,12 +50,12 @@ def stratified_holdout(
     fraction: float = 0.2,
     seed: int = 42,
     out: str = "IN_HOLDOUT",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Flag a holdout of ``fraction`` of each class (sizes from one small count per class)."""
     counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
     sizes = holdout_sizes(counts, fraction)
-    pos = row_positions(df, [label], key, seed, rows_per_bucket, out="_pos")
+    pos = row_positions(df, [label], key, seed, buckets, out="_pos")
     limit = None
     for c, m in sizes.items():
         cond = F.col(label).eqNullSafe(F.lit(c))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.binning import edge_bin_index
 from riskloom.operators.globals import with_global
-from riskloom.operators.ranking import ROWS_PER_BUCKET, _G, _with_group, prefix_sums
+from riskloom.operators.ranking import _G, _with_group, prefix_sums
 
 APPROX_ACCURACY = 10_000
 
@@ -33,7 +33,7 @@ def quantiles(
     probs: Sequence[float],
     exact: bool = True,
     accuracy: int = APPROX_ACCURACY,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One row per group with ``QUANTILES``, an array in the order of ``probs``.
 
@@ -49,7 +49,7 @@ def quantiles(
         return out.drop(_G) if not by else out
 
     counts = present.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = prefix_sums(counts, keys, "_x", ["_c"], rows_per_bucket)
+    ranked = prefix_sums(counts, keys, "_x", ["_c"], buckets)
     sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
     targets = sizes.select(
         *keys,

@@ -6,14 +6,16 @@ helpers here keep ordered work distributed:
 * ``prefix_sums`` takes one row per (group, value) with counts, cuts each
   group's value range into buckets at approximate quantiles, sums counts per
   bucket (a tiny table), turns those into running offsets, and finishes with a
-  window *inside* each bucket. Every bucket holds about ``rows_per_bucket``
-  distinct values whatever the group sizes, and heavy ties were already
-  collapsed into one row by the counting aggregation.
+  window *inside* each bucket. Buckets hold about equal numbers of distinct
+  values whatever the group sizes, and heavy ties were already collapsed into
+  one row by the counting aggregation.
 * ``row_positions`` numbers rows 0..n-1 within a group in the order of a
   uniform 62-bit hash, bucketing on the hash's top bits.
 
-The small tables that are broadcast hold one row per group and bucket; their
-size is set by the bucket count, not by the data.
+The number of buckets defaults to ``spark.sql.shuffle.partitions``, the
+parallelism the session is already sized for, so no extra pass over the data
+is needed to choose it. The small tables that are broadcast hold one row per
+group and bucket; their size is set by the bucket count, not by the data.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 2_000_000
 _ACCURACY = 10_000
+MAX_BUCKETS = 1 << 16
 _G = "_grp"
 
 
@@ -35,8 +37,11 @@ def _with_group(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]
     return df.withColumn(_G, F.lit(0)), [_G]
 
 
-def _bucket_count(rows: int, rows_per_bucket: int, cap: int = 4096) -> int:
-    return max(1, min(cap, math.ceil(rows / max(1, rows_per_bucket))))
+def bucket_count(df: DataFrame, buckets: int | None) -> int:
+    """Requested bucket count, or the session's shuffle parallelism."""
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(MAX_BUCKETS, int(buckets)))
 
 
 def prefix_sums(
@@ -44,7 +49,7 @@ def prefix_sums(
     by: Sequence[str],
     value: str,
     sums: Sequence[str],
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """For one row per (by, value), add ``<s>_BEFORE``: the sum of ``s`` over smaller values.
 
@@ -54,8 +59,7 @@ def prefix_sums(
     """
     df, keys = _with_group(df, by)
     present = df.where(F.col(value).isNotNull())
-    largest = present.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    buckets = _bucket_count(largest, rows_per_bucket)
+    buckets = bucket_count(df, buckets)
 
     if buckets == 1:
         w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
@@ -98,18 +102,17 @@ def row_positions(
     by: Sequence[str],
     key: str,
     seed: int,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    buckets: int | None = None,
     out: str = "POSITION",
 ) -> DataFrame:
     """Number rows 0..n-1 within each group in seeded-hash order (ties by key).
 
     The order depends only on the keys and the seed, not on row order or
-    partitioning, and no task sees more than about ``rows_per_bucket`` rows.
+    partitioning; each window task sees one of ``buckets`` equal hash ranges.
     """
     df, keys = _with_group(df, by)
     h = df.withColumn("_h", seeded_hash(key, seed))
-    largest = h.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    buckets = _bucket_count(largest, rows_per_bucket, cap=1 << 16)
+    buckets = bucket_count(df, buckets)
     bits = max(0, math.ceil(math.log2(buckets))) if buckets > 1 else 0
     w_order = [F.col("_h"), F.col(key)]
     if bits == 0:
@@ -135,7 +138,7 @@ def average_rank(
     by: Sequence[str],
     value: str,
     out: str = "RANK_PCT",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Fractional rank in each group: average rank of ties over the group's row count.
 
@@ -145,7 +148,7 @@ def average_rank(
     """
     df, keys = _with_group(df, by)
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = prefix_sums(counts, keys, value, ["_c"], rows_per_bucket)
+    ranked = prefix_sums(counts, keys, value, ["_c"], buckets)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     renamed = {k: f"_k{i}" for i, k in enumerate(keys)}
     ranks = ranked.join(sizes, keys).where(F.col(value).isNotNull()).select(

@@ -36,13 +36,13 @@ def test_count_where_is_missing_when_empty(spark):
     assert got == {1: None, 2: 1}
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 7])
-def test_prefix_sums_match_cumulative_counts(spark, rows_per_bucket):
+@pytest.mark.parametrize("buckets", [1, 7])
+def test_prefix_sums_match_cumulative_counts(spark, buckets):
     rnd = random.Random(3)
     data = [(g, float(rnd.randint(0, 40)), rnd.randint(1, 3)) for g in ("a", "b") for _ in range(120)]
     pdf = pd.DataFrame(data, columns=["g", "v", "c"]).groupby(["g", "v"], as_index=False)["c"].sum()
     df = spark.createDataFrame(pdf)
-    got = prefix_sums(df, ["g"], "v", ["c"], rows_per_bucket=rows_per_bucket).toPandas()
+    got = prefix_sums(df, ["g"], "v", ["c"], buckets=buckets).toPandas()
     pdf = pdf.sort_values(["g", "v"])
     pdf["exp"] = pdf.groupby("g")["c"].cumsum() - pdf["c"]
     merged = got.merge(pdf, on=["g", "v"])
@@ -50,20 +50,20 @@ def test_prefix_sums_match_cumulative_counts(spark, rows_per_bucket):
     assert (merged["c_BEFORE"] == merged["exp"]).all()
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 5])
-def test_average_rank_example_and_ties(spark, rows_per_bucket):
+@pytest.mark.parametrize("buckets", [1, 5])
+def test_average_rank_example_and_ties(spark, buckets):
     df = spark.createDataFrame([(1, 0.1), (2, 0.5), (3, 0.5), (4, None), (5, 0.9)], "k long, s double")
-    got = {r["k"]: r["RANK_PCT"] for r in average_rank(df, [], "s", rows_per_bucket=rows_per_bucket).collect()}
+    got = {r["k"]: r["RANK_PCT"] for r in average_rank(df, [], "s", buckets=buckets).collect()}
     assert got == {1: 0.2, 2: 0.5, 3: 0.5, 4: None, 5: 0.8}
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 11])
-def test_exact_quantiles_match_linear_interpolation(spark, rows_per_bucket):
+@pytest.mark.parametrize("buckets", [1, 11])
+def test_exact_quantiles_match_linear_interpolation(spark, buckets):
     rnd = np.random.default_rng(5)
     vals = np.concatenate([rnd.integers(0, 30, 200).astype(float), [1.0] * 50])
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.99, 1.0]
-    got = quantiles(df, "v", [], probs, rows_per_bucket=rows_per_bucket).first()["QUANTILES"]
+    got = quantiles(df, "v", [], probs, buckets=buckets).first()["QUANTILES"]
     assert got == pytest.approx(list(np.quantile(vals, probs)))
 
 
@@ -78,7 +78,7 @@ def test_quantile_bins_example(spark):
 def test_row_positions_do_not_depend_on_partitioning(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(500)], "k long, g int")
     a = {r["k"]: r["POSITION"] for r in row_positions(df, ["g"], "k", 42).collect()}
-    b = {r["k"]: r["POSITION"] for r in row_positions(df.repartition(7), ["g"], "k", 42, rows_per_bucket=20).collect()}
+    b = {r["k"]: r["POSITION"] for r in row_positions(df.repartition(7), ["g"], "k", 42, buckets=20).collect()}
     assert a == b
     for g in range(3):
         pos = sorted(v for k, v in a.items() if k % 3 == g)
@@ -107,4 +107,4 @@ def test_auc_matches_pairs_and_ignores_monotone_transforms(spark):
     brute = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg) / (len(pos) * len(neg))
     assert roc_auc(df, "s", "y").first()["AUC"] == pytest.approx(brute)
     cubed = df.withColumn("s", F.col("s") * F.col("s") * F.col("s") + 4)
-    assert roc_auc(cubed, "s", "y", rows_per_bucket=3).first()["AUC"] == pytest.approx(brute)
+    assert roc_auc(cubed, "s", "y", buckets=3).first()["AUC"] == pytest.approx(brute)
