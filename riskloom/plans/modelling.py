@@ -24,6 +24,7 @@ from riskloom.models.learners import (
     AdaBoost,
     BoostedTrees,
     DecisionTree,
+    ExtraTrees,
     Logistic,
     NeuralNet,
     RandomForest,
@@ -149,6 +150,11 @@ def random_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cv(spark, "random_forest_cv", _compact(spark, data_dir), RandomForest(), stratified=False)
 
 
+def extra_trees_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100 extremely randomised trees (random thresholds, no bootstrap) on the median-filled compact matrix."""
+    return run_cv(spark, "extra_trees_cv", _compact(spark, data_dir), ExtraTrees(), stratified=False)
+
+
 def decision_tree_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-8 decision tree on the median-filled compact matrix."""
     return run_cv(spark, "decision_tree_cv", _compact(spark, data_dir), DecisionTree(), stratified=False)
