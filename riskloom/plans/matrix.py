@@ -6,8 +6,9 @@ that key, so the joins line up without re-shuffling the rollups. Applicants
 without history keep their row with missing rollup columns.
 
 The lean, compact and wide builders also clean column names, split labelled
-from unlabelled rows and store both as Parquet tables under the shared working
-folder; the stored tables are read back, which also cuts the plan's lineage.
+from unlabelled rows and store both in one pass as the ``SPLIT=train`` and
+``SPLIT=test`` partitions of a Parquet table under the shared working folder;
+the stored table is read back, which also cuts the plan's lineage.
 """
 
 from __future__ import annotations
@@ -45,10 +46,18 @@ def enrich(base: DataFrame, rollups: Sequence[DataFrame], key: str = KEY) -> Dat
     return out
 
 
-def label_encoded(df: DataFrame) -> DataFrame:
-    """Text columns replaced by codes fitted on all rows (labelled and unlabelled)."""
+def label_encoded(df: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
+    """Text columns replaced by codes fitted on all rows (labelled and unlabelled).
+
+    ``fit_on`` is the table the text columns come from (the applicant rows), so
+    fitting the codes does not have to evaluate the joined history rollups.
+    """
     cols = string_columns(df)
-    return apply_label_codes(df, label_codes(df, cols), cols) if cols else df
+    if not cols:
+        return df
+    source = fit_on if fit_on is not None else df
+    codes = label_codes(source.select(*cols), cols).checkpoint()
+    return apply_label_codes(df, codes, cols)
 
 
 def unique_clean_names(df: DataFrame) -> DataFrame:
@@ -79,7 +88,7 @@ def basic_matrix(tables: dict[str, DataFrame]) -> DataFrame:
         cards.basic_rollup(tables["credit_card_balance"]),
         pos.basic_rollup(tables["pos_cash_balance"]),
     ]
-    return label_encoded(enrich(base, rollups))
+    return label_encoded(enrich(base, rollups), fit_on=app)
 
 
 def advanced_matrix(tables: dict[str, DataFrame], history: bool = True) -> DataFrame:
@@ -87,7 +96,7 @@ def advanced_matrix(tables: dict[str, DataFrame], history: bool = True) -> DataF
     raw = [c for c in tables["application"].columns]
     base = app.select(*raw, *appf.advanced_columns(app))
     if not history:
-        return label_encoded(base)
+        return label_encoded(base, fit_on=tables["application"])
     rollups = [
         bureau.advanced_rollup(tables["bureau"]),
         previous.advanced_rollup(tables["previous_application"]),
@@ -95,7 +104,7 @@ def advanced_matrix(tables: dict[str, DataFrame], history: bool = True) -> DataF
         cards.advanced_rollup(tables["credit_card_balance"]),
         pos.advanced_rollup(tables["pos_cash_balance"]),
     ]
-    return label_encoded(enrich(base, rollups))
+    return label_encoded(enrich(base, rollups), fit_on=tables["application"])
 
 
 def _one_hot_application(app: DataFrame, null_category: bool) -> DataFrame:
@@ -146,14 +155,14 @@ def store_split(spark: SparkSession, matrix: DataFrame, name: str, downcast: boo
     """Clean names, optionally narrow types, write train and test tables; return both read back."""
     m = unique_clean_names(matrix)
     if downcast:
+        # The type plan needs the column ranges before writing: evaluate the matrix once.
+        m = m.checkpoint()
         cols = [c for c in numeric_columns(m) if c not in (KEY, "TARGET")]
         m = apply_downcast(m, downcast_plan(m, cols))
     path = job_dir(spark, name)
-    save_features(m.where(F.col("TARGET").isNotNull()), f"{path}/train")
-    save_features(m.where(F.col("TARGET").isNull()), f"{path}/test")
-    train = spark.read.parquet(f"{path}/train")
-    test = spark.read.parquet(f"{path}/test")
-    return train.unionByName(test, allowMissingColumns=True)
+    split = F.when(F.col("TARGET").isNull(), F.lit("test")).otherwise(F.lit("train"))
+    save_features(m.withColumn("SPLIT", split), path, partition_by="SPLIT")
+    return spark.read.parquet(path).drop("SPLIT")
 
 
 def load_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:

@@ -141,7 +141,8 @@ def decile_measures(app: DataFrame, exact: bool = True) -> DataFrame:
 
 def decile_rates(app: DataFrame, q: int = 10, exact: bool = True) -> DataFrame:
     """Default rate per quantile bin of each decile-chart measure."""
-    long = decile_measures(app, exact)
+    # The measures feed both the quantile edges and the binning: materialise them once.
+    long = decile_measures(app, exact).checkpoint()
     binned = quantile_binned(long, "VALUE", ["FEATURE"], q, exact)
     return (
         default_rates(binned, ["FEATURE", "BIN", "LOWER", "UPPER"])
