@@ -3,8 +3,8 @@
 One model per fold: preprocessing and model are fitted on the other folds,
 the held-out fold gets out-of-fold (OOF) scores, and the unlabelled applicants
 get the mean of the fold models' scores. The matrix is checkpointed once
-(lineage cut in the shared checkpoint folder) and each fold's assembled
-training set is persisted while its model trains.
+(lineage cut in the shared checkpoint folder), each fold's assembled rows are
+persisted while its model trains, and all scores are checkpointed together.
 """
 
 from __future__ import annotations
@@ -90,38 +90,60 @@ def cross_fit(
     features: Sequence[str] | None = None,
     augment: Augment | None = None,
 ) -> FitResult:
-    """Cross-fit ``learner`` over ``folds`` (SK_ID_CURR, FOLD) of the labelled rows."""
+    """Cross-fit ``learner`` over ``folds`` (SK_ID_CURR, FOLD) of the labelled rows.
+
+    The matrix with its folds is checkpointed once. Each fold assembles all
+    rows once with preprocessing fitted on its training rows (or once for all
+    folds when nothing is fitted), trains on the other folds, and scores its
+    own fold and the unlabelled rows from that one assembled frame.
+    """
     spark = matrix.sparkSession
     features = list(features) if features is not None else feature_columns(matrix)
-    base = _checkpointed(matrix.select(KEY, LABEL, *features))
-    lab = _checkpointed(base.where(F.col(LABEL).isNotNull()).join(folds.select(KEY, "FOLD"), KEY))
-    test = base.where(F.col(LABEL).isNull())
+    base = _checkpointed(matrix.select(KEY, LABEL, *features).join(folds.select(KEY, "FOLD"), KEY, "left"))
     ks = sorted(r["FOLD"] for r in folds.select("FOLD").distinct().collect())
-    oof_parts, test_parts, imps, rounds, curves = [], [], [], [], {}
+    in_train = F.col("FOLD").isNotNull() & F.col(LABEL).isNotNull()
+    keep = [KEY, "FOLD", "label"]
+    labelled_rows = base.withColumn("label", F.col(LABEL).cast("double"))
+
+    shared = None
+    if augment is None and learner.prep_mode == "constant":
+        shared_prep = fit_preparation(base, features, "constant")
+        shared = shared_prep.assemble(labelled_rows, keep).persist(StorageLevel.MEMORY_AND_DISK)
+
+    parts, imps, rounds, curves, cached = [], [], [], {}, []
     for f in ks:
-        train, valid = lab.where(F.col("FOLD") != f), lab.where(F.col("FOLD") == f)
-        model, prep, add, tr = _fit_fold(learner, train, valid, features, augment)
-        va_rows = add(valid) if add else valid
-        te_rows = add(test) if add else test
-        va = prep.assemble(va_rows, [KEY])
-        te = prep.assemble(te_rows, [KEY])
-        oof_parts.append(_checkpointed(model.score(va).select(KEY, F.lit(f).alias("FOLD"), "SCORE")))
-        test_parts.append(_checkpointed(model.score(te).select(KEY, F.lit(f).alias("FOLD"), "SCORE")))
-        tr.unpersist()
+        if shared is not None:
+            assembled, prep = shared, shared_prep
+        else:
+            train_rows = base.where(in_train & (F.col("FOLD") != f))
+            rows, feats = labelled_rows, list(features)
+            if augment is not None:
+                add = augment(train_rows)
+                train_rows, rows = add(train_rows), add(labelled_rows)
+                feats += [c for c in train_rows.columns if c not in set(features) and c not in NOT_FEATURES]
+            prep = fit_preparation(train_rows, feats, learner.prep_mode)
+            assembled = prep.assemble(rows, keep).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(assembled)
+        train = assembled.where(F.col("FOLD").isNotNull() & F.col("label").isNotNull() & (F.col("FOLD") != f))
+        valid = assembled.where(F.col("FOLD") == f)
+        model = learner.fit(train, valid)
+        scored = model.score(assembled.where((F.col("FOLD") == f) | (F.col("FOLD").isNull() & F.col("label").isNull())))
+        parts.append(scored.select(KEY, "FOLD", F.lit(f).alias("_FIT"), "SCORE"))
         imp = _importance_table(spark, prep.features, getattr(model, "importances", None), f)
         if imp is not None:
             imps.append(imp)
         if hasattr(model, "rounds"):
             rounds.append(model.rounds)
             curves[f] = getattr(model, "curve", [])
-    oof = oof_parts[0]
-    for p in oof_parts[1:]:
-        oof = oof.unionByName(p)
-    tests = test_parts[0]
-    for p in test_parts[1:]:
-        tests = tests.unionByName(p)
-    test_scores = tests.groupBy(KEY).agg(F.avg("SCORE").alias("SCORE"))
-    labelled = oof.join(base.select(KEY, LABEL), KEY)
+    allparts = parts[0]
+    for p in parts[1:]:
+        allparts = allparts.unionByName(p)
+    allparts = _checkpointed(allparts)
+    for c in cached + ([shared] if shared is not None else []):
+        c.unpersist()
+    oof = allparts.where(F.col("FOLD").isNotNull()).select(KEY, "FOLD", "SCORE")
+    test_scores = allparts.where(F.col("FOLD").isNull()).groupBy(KEY).agg(F.avg("SCORE").alias("SCORE"))
+    labelled = oof.join(base.where(F.col(LABEL).isNotNull()).select(KEY, LABEL), KEY)
     fold_auc = roc_auc(labelled, "SCORE", LABEL, ["FOLD"])
     pooled = roc_auc(labelled, "SCORE", LABEL).first()["AUC"]
     importance = None
