@@ -182,3 +182,14 @@ SELECT SK_ID_BUREAU, MONTHS_BALANCE,
        THEN try_cast(trim(STATUS) AS DOUBLE) END AS STATUS_NUM
 FROM bureau_balance
 """
+
+
+LABEL_CODES_SQL = """
+WITH l AS (
+  UNPIVOT (SELECT coalesce(NAME_CONTRACT_TYPE, 'missing') AS NAME_CONTRACT_TYPE, coalesce(CODE_GENDER, 'missing') AS CODE_GENDER, coalesce(FLAG_OWN_CAR, 'missing') AS FLAG_OWN_CAR, coalesce(FLAG_OWN_REALTY, 'missing') AS FLAG_OWN_REALTY, coalesce(NAME_TYPE_SUITE, 'missing') AS NAME_TYPE_SUITE, coalesce(NAME_INCOME_TYPE, 'missing') AS NAME_INCOME_TYPE, coalesce(NAME_EDUCATION_TYPE, 'missing') AS NAME_EDUCATION_TYPE, coalesce(NAME_FAMILY_STATUS, 'missing') AS NAME_FAMILY_STATUS, coalesce(NAME_HOUSING_TYPE, 'missing') AS NAME_HOUSING_TYPE, coalesce(OCCUPATION_TYPE, 'missing') AS OCCUPATION_TYPE, coalesce(WEEKDAY_APPR_PROCESS_START, 'missing') AS WEEKDAY_APPR_PROCESS_START, coalesce(ORGANIZATION_TYPE, 'missing') AS ORGANIZATION_TYPE FROM application)
+  ON NAME_CONTRACT_TYPE, CODE_GENDER, FLAG_OWN_CAR, FLAG_OWN_REALTY, NAME_TYPE_SUITE, NAME_INCOME_TYPE, NAME_EDUCATION_TYPE, NAME_FAMILY_STATUS, NAME_HOUSING_TYPE, OCCUPATION_TYPE, WEEKDAY_APPR_PROCESS_START, ORGANIZATION_TYPE
+  INTO NAME COLUMN_NAME VALUE VALUE
+), d AS (SELECT DISTINCT COLUMN_NAME, VALUE FROM l)
+SELECT COLUMN_NAME, VALUE, (row_number() OVER (PARTITION BY COLUMN_NAME ORDER BY VALUE) - 1)::INTEGER AS CODE
+FROM d
+"""
