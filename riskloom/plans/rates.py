@@ -282,3 +282,24 @@ WITH l AS (
 )
 SELECT *, row_number() OVER (PARTITION BY COLUMN_NAME ORDER BY DEFAULT_RATE DESC, VALUE ASC)::INTEGER AS RANK FROM r
 """
+
+
+UTILIZATION_RATES_SQL = """
+WITH u AS (
+  SELECT SK_ID_CURR,
+    avg(CASE WHEN AMT_BALANCE = 0 AND AMT_CREDIT_LIMIT_ACTUAL + 1 = 0 THEN NULL
+             ELSE AMT_BALANCE / (AMT_CREDIT_LIMIT_ACTUAL + 1) END) AS m
+  FROM credit_card_balance WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
+), p AS (
+  SELECT a.TARGET, u.m FROM application a JOIN u USING (SK_ID_CURR) WHERE a.TARGET IS NOT NULL AND u.m IS NOT NULL
+), e AS (
+  SELECT list_sort(list_distinct(quantile_cont(m, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) AS edges
+  FROM p
+), b AS (
+  SELECT p.TARGET, e.edges, greatest(len(list_filter(e.edges, lambda x: x < p.m)), 1) - 1 AS bin
+  FROM p, e WHERE len(e.edges) >= 2
+)
+SELECT bin::INTEGER AS BIN, edges[bin + 1] AS LOWER, edges[bin + 2] AS UPPER, count(*)::BIGINT AS APPLICANTS,
+  count(*) FILTER (WHERE TARGET = 1)::BIGINT AS DEFAULTS, 100.0 * count(*) FILTER (WHERE TARGET = 1) / count(*) AS DEFAULT_RATE
+FROM b GROUP BY bin, edges
+"""
