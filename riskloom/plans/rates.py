@@ -303,3 +303,32 @@ SELECT bin::INTEGER AS BIN, edges[bin + 1] AS LOWER, edges[bin + 2] AS UPPER, co
   count(*) FILTER (WHERE TARGET = 1)::BIGINT AS DEFAULTS, 100.0 * count(*) FILTER (WHERE TARGET = 1) / count(*) AS DEFAULT_RATE
 FROM b GROUP BY bin, edges
 """
+
+
+DECILE_RATES_SQL = """
+WITH a AS (
+  SELECT TARGET, -DAYS_BIRTH / 365 AS AGE_YEARS,
+    -(CASE WHEN DAYS_EMPLOYED = 365243 THEN NULL ELSE DAYS_EMPLOYED END) / 365 AS EMP_YEARS,
+    CASE WHEN AMT_CREDIT = 0 AND AMT_INCOME_TOTAL + 1 = 0 THEN NULL ELSE AMT_CREDIT / (AMT_INCOME_TOTAL + 1) END AS r,
+    EXT_SOURCE_1, EXT_SOURCE_2, EXT_SOURCE_3
+  FROM application WHERE TARGET IS NOT NULL
+), c AS (SELECT quantile_cont(r, 0.99) AS cap FROM a),
+w AS (
+  SELECT TARGET, AGE_YEARS, EMP_YEARS, CASE WHEN r > cap THEN cap ELSE r END AS CREDIT_INCOME_RATIO,
+    EXT_SOURCE_1, EXT_SOURCE_2, EXT_SOURCE_3
+  FROM a, c
+), l AS (
+  UNPIVOT w ON AGE_YEARS, EMP_YEARS, CREDIT_INCOME_RATIO, EXT_SOURCE_1, EXT_SOURCE_2, EXT_SOURCE_3
+  INTO NAME FEATURE VALUE VALUE
+), e AS (
+  SELECT FEATURE, list_sort(list_distinct(quantile_cont(VALUE, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0])))
+    AS edges
+  FROM l WHERE VALUE IS NOT NULL GROUP BY FEATURE
+), b AS (
+  SELECT l.FEATURE, l.TARGET, e.edges, greatest(len(list_filter(e.edges, lambda x: x < l.VALUE)), 1) - 1 AS bin
+  FROM l JOIN e USING (FEATURE) WHERE l.VALUE IS NOT NULL AND len(e.edges) >= 2
+)
+SELECT FEATURE, bin::INTEGER AS BIN, edges[bin + 1] AS LOWER, edges[bin + 2] AS UPPER, count(*)::BIGINT AS APPLICANTS,
+  count(*) FILTER (WHERE TARGET = 1)::BIGINT AS DEFAULTS, 100.0 * count(*) FILTER (WHERE TARGET = 1) / count(*) AS DEFAULT_RATE
+FROM b GROUP BY FEATURE, bin, edges
+"""
