@@ -212,3 +212,26 @@ SELECT SK_ID_CURR,
   CASE WHEN isfinite(v) THEN v END AS INSTAL_PAYMENT_PERC_VAR
 FROM a
 """
+
+
+COMPACT_ROLLUP_SQL = """
+WITH i AS (
+  SELECT SK_ID_CURR,
+    CASE WHEN DAYS_INSTALMENT = 365243 THEN NULL ELSE DAYS_INSTALMENT END AS di,
+    CASE WHEN DAYS_ENTRY_PAYMENT = 365243 THEN NULL ELSE DAYS_ENTRY_PAYMENT END AS de,
+    AMT_INSTALMENT, AMT_PAYMENT
+  FROM installments_payments WHERE SK_ID_CURR IS NOT NULL
+), d AS (
+  SELECT SK_ID_CURR,
+    CASE WHEN AMT_PAYMENT = 0 AND AMT_INSTALMENT = 0 THEN NULL ELSE AMT_PAYMENT / AMT_INSTALMENT END AS pp,
+    AMT_INSTALMENT - AMT_PAYMENT AS pd,
+    CASE WHEN de IS NULL OR di IS NULL THEN 0.0 ELSE greatest(de - di, 0.0) END AS dpd,
+    CASE WHEN de IS NULL OR di IS NULL THEN 0.0 ELSE greatest(di - de, 0.0) END AS dbd
+  FROM i
+)
+SELECT SK_ID_CURR, avg(pp) AS INSTAL_PAYMENT_PERC_MEAN, var_samp(pp) AS INSTAL_PAYMENT_PERC_VAR,
+  avg(pd) AS INSTAL_PAYMENT_DIFF_MEAN, var_samp(pd) AS INSTAL_PAYMENT_DIFF_VAR,
+  max(dpd) AS INSTAL_DPD_MAX, avg(dpd) AS INSTAL_DPD_MEAN, coalesce(sum(dpd), 0) AS INSTAL_DPD_SUM,
+  max(dbd) AS INSTAL_DBD_MAX, avg(dbd) AS INSTAL_DBD_MEAN, coalesce(sum(dbd), 0) AS INSTAL_DBD_SUM
+FROM d GROUP BY SK_ID_CURR
+"""
