@@ -224,3 +224,38 @@ SELECT SK_ID_PREV, DAYS_DECISION,
   CASE WHEN DAYS_TERMINATION = 365243 THEN NULL ELSE DAYS_TERMINATION END AS DAYS_TERMINATION
 FROM previous_application
 """
+
+
+BASIC_ROLLUP_SQL = """
+SELECT SK_ID_CURR,
+  min(AMT_ANNUITY) AS PREV_AMT_ANNUITY_MIN,
+  max(AMT_ANNUITY) AS PREV_AMT_ANNUITY_MAX,
+  avg(AMT_ANNUITY) AS PREV_AMT_ANNUITY_MEAN,
+  min(AMT_APPLICATION) AS PREV_AMT_APPLICATION_MIN,
+  max(AMT_APPLICATION) AS PREV_AMT_APPLICATION_MAX,
+  avg(AMT_APPLICATION) AS PREV_AMT_APPLICATION_MEAN,
+  min(AMT_CREDIT) AS PREV_AMT_CREDIT_MIN,
+  max(AMT_CREDIT) AS PREV_AMT_CREDIT_MAX,
+  avg(AMT_CREDIT) AS PREV_AMT_CREDIT_MEAN,
+  min(AMT_DOWN_PAYMENT) AS PREV_AMT_DOWN_PAYMENT_MIN,
+  max(AMT_DOWN_PAYMENT) AS PREV_AMT_DOWN_PAYMENT_MAX,
+  avg(AMT_DOWN_PAYMENT) AS PREV_AMT_DOWN_PAYMENT_MEAN,
+  min(AMT_GOODS_PRICE) AS PREV_AMT_GOODS_PRICE_MIN,
+  max(AMT_GOODS_PRICE) AS PREV_AMT_GOODS_PRICE_MAX,
+  avg(AMT_GOODS_PRICE) AS PREV_AMT_GOODS_PRICE_MEAN,
+  min(HOUR_APPR_PROCESS_START) AS PREV_HOUR_APPR_PROCESS_START_MIN,
+  max(HOUR_APPR_PROCESS_START) AS PREV_HOUR_APPR_PROCESS_START_MAX,
+  avg(HOUR_APPR_PROCESS_START) AS PREV_HOUR_APPR_PROCESS_START_MEAN,
+  min(RATE_DOWN_PAYMENT) AS PREV_RATE_DOWN_PAYMENT_MIN,
+  max(RATE_DOWN_PAYMENT) AS PREV_RATE_DOWN_PAYMENT_MAX,
+  avg(RATE_DOWN_PAYMENT) AS PREV_RATE_DOWN_PAYMENT_MEAN,
+  min(DAYS_DECISION) AS PREV_DAYS_DECISION_MIN,
+  max(DAYS_DECISION) AS PREV_DAYS_DECISION_MAX,
+  avg(DAYS_DECISION) AS PREV_DAYS_DECISION_MEAN,
+  avg(CNT_PAYMENT) AS PREV_CNT_PAYMENT_MEAN,
+  coalesce(sum(CNT_PAYMENT), 0) AS PREV_CNT_PAYMENT_SUM,
+  count(*)::BIGINT AS PREV_COUNT,
+  nullif(count(*) FILTER (WHERE NAME_CONTRACT_STATUS = 'Approved'), 0)::BIGINT AS PREV_APPROVED_COUNT,
+  nullif(count(*) FILTER (WHERE NAME_CONTRACT_STATUS = 'Refused'), 0)::BIGINT AS PREV_REFUSED_COUNT
+FROM previous_application WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
+"""
