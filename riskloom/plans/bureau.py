@@ -229,3 +229,38 @@ SELECT b.SK_ID_CURR, min(c.mn) AS BURO_MONTHS_BALANCE_MIN_MIN, max(c.mx) AS BURO
   avg(c.sz) AS BURO_MONTHS_BALANCE_SIZE_MEAN, coalesce(sum(c.sz), 0) AS BURO_MONTHS_BALANCE_SIZE_SUM
 FROM bureau b LEFT JOIN c USING (SK_ID_BUREAU) WHERE b.SK_ID_CURR IS NOT NULL GROUP BY b.SK_ID_CURR
 """
+
+
+BASIC_ROLLUP_SQL = """
+SELECT SK_ID_CURR,
+  min(DAYS_CREDIT) AS BUREAU_DAYS_CREDIT_MIN,
+  max(DAYS_CREDIT) AS BUREAU_DAYS_CREDIT_MAX,
+  avg(DAYS_CREDIT) AS BUREAU_DAYS_CREDIT_MEAN,
+  max(CREDIT_DAY_OVERDUE) AS BUREAU_CREDIT_DAY_OVERDUE_MAX,
+  avg(CREDIT_DAY_OVERDUE) AS BUREAU_CREDIT_DAY_OVERDUE_MEAN,
+  min(DAYS_CREDIT_ENDDATE) AS BUREAU_DAYS_CREDIT_ENDDATE_MIN,
+  max(DAYS_CREDIT_ENDDATE) AS BUREAU_DAYS_CREDIT_ENDDATE_MAX,
+  avg(DAYS_CREDIT_ENDDATE) AS BUREAU_DAYS_CREDIT_ENDDATE_MEAN,
+  max(AMT_CREDIT_MAX_OVERDUE) AS BUREAU_AMT_CREDIT_MAX_OVERDUE_MAX,
+  avg(AMT_CREDIT_MAX_OVERDUE) AS BUREAU_AMT_CREDIT_MAX_OVERDUE_MEAN,
+  coalesce(sum(CNT_CREDIT_PROLONG), 0) AS BUREAU_CNT_CREDIT_PROLONG_SUM,
+  avg(CNT_CREDIT_PROLONG) AS BUREAU_CNT_CREDIT_PROLONG_MEAN,
+  max(AMT_CREDIT_SUM) AS BUREAU_AMT_CREDIT_SUM_MAX,
+  avg(AMT_CREDIT_SUM) AS BUREAU_AMT_CREDIT_SUM_MEAN,
+  coalesce(sum(AMT_CREDIT_SUM), 0) AS BUREAU_AMT_CREDIT_SUM_SUM,
+  max(AMT_CREDIT_SUM_DEBT) AS BUREAU_AMT_CREDIT_SUM_DEBT_MAX,
+  avg(AMT_CREDIT_SUM_DEBT) AS BUREAU_AMT_CREDIT_SUM_DEBT_MEAN,
+  coalesce(sum(AMT_CREDIT_SUM_DEBT), 0) AS BUREAU_AMT_CREDIT_SUM_DEBT_SUM,
+  max(AMT_CREDIT_SUM_OVERDUE) AS BUREAU_AMT_CREDIT_SUM_OVERDUE_MAX,
+  avg(AMT_CREDIT_SUM_OVERDUE) AS BUREAU_AMT_CREDIT_SUM_OVERDUE_MEAN,
+  coalesce(sum(AMT_CREDIT_SUM_OVERDUE), 0) AS BUREAU_AMT_CREDIT_SUM_OVERDUE_SUM,
+  min(DAYS_CREDIT_UPDATE) AS BUREAU_DAYS_CREDIT_UPDATE_MIN,
+  max(DAYS_CREDIT_UPDATE) AS BUREAU_DAYS_CREDIT_UPDATE_MAX,
+  avg(DAYS_CREDIT_UPDATE) AS BUREAU_DAYS_CREDIT_UPDATE_MEAN,
+  max(AMT_ANNUITY) AS BUREAU_AMT_ANNUITY_MAX,
+  avg(AMT_ANNUITY) AS BUREAU_AMT_ANNUITY_MEAN,
+  count(*)::BIGINT AS BUREAU_COUNT,
+  nullif(count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active'), 0)::BIGINT AS BUREAU_ACTIVE_COUNT,
+  nullif(count(*) FILTER (WHERE CREDIT_ACTIVE = 'Closed'), 0)::BIGINT AS BUREAU_CLOSED_COUNT
+FROM bureau WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
+"""
