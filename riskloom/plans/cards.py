@@ -106,3 +106,69 @@ def card_features_advanced(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide recipe's card block: five statistics of every column and a count."""
     return wide_rollup(read_table(spark, data_dir, "credit_card_balance"))
+
+
+# ---------------------------------------------------------------- SQL twins (DuckDB dialect)
+
+BASIC_ROLLUP_SQL = """
+SELECT SK_ID_CURR,
+  min(MONTHS_BALANCE)::DOUBLE AS CC_MONTHS_BALANCE_MIN,
+  max(MONTHS_BALANCE)::DOUBLE AS CC_MONTHS_BALANCE_MAX,
+  avg(MONTHS_BALANCE) AS CC_MONTHS_BALANCE_MEAN,
+  min(AMT_BALANCE)::DOUBLE AS CC_AMT_BALANCE_MIN,
+  max(AMT_BALANCE)::DOUBLE AS CC_AMT_BALANCE_MAX,
+  avg(AMT_BALANCE) AS CC_AMT_BALANCE_MEAN,
+  min(AMT_CREDIT_LIMIT_ACTUAL)::DOUBLE AS CC_AMT_CREDIT_LIMIT_ACTUAL_MIN,
+  max(AMT_CREDIT_LIMIT_ACTUAL)::DOUBLE AS CC_AMT_CREDIT_LIMIT_ACTUAL_MAX,
+  avg(AMT_CREDIT_LIMIT_ACTUAL) AS CC_AMT_CREDIT_LIMIT_ACTUAL_MEAN,
+  min(AMT_DRAWINGS_ATM_CURRENT)::DOUBLE AS CC_AMT_DRAWINGS_ATM_CURRENT_MIN,
+  max(AMT_DRAWINGS_ATM_CURRENT)::DOUBLE AS CC_AMT_DRAWINGS_ATM_CURRENT_MAX,
+  avg(AMT_DRAWINGS_ATM_CURRENT) AS CC_AMT_DRAWINGS_ATM_CURRENT_MEAN,
+  coalesce(sum(AMT_DRAWINGS_ATM_CURRENT), 0)::DOUBLE AS CC_AMT_DRAWINGS_ATM_CURRENT_SUM,
+  min(AMT_DRAWINGS_CURRENT)::DOUBLE AS CC_AMT_DRAWINGS_CURRENT_MIN,
+  max(AMT_DRAWINGS_CURRENT)::DOUBLE AS CC_AMT_DRAWINGS_CURRENT_MAX,
+  avg(AMT_DRAWINGS_CURRENT) AS CC_AMT_DRAWINGS_CURRENT_MEAN,
+  coalesce(sum(AMT_DRAWINGS_CURRENT), 0)::DOUBLE AS CC_AMT_DRAWINGS_CURRENT_SUM,
+  min(AMT_DRAWINGS_POS_CURRENT)::DOUBLE AS CC_AMT_DRAWINGS_POS_CURRENT_MIN,
+  max(AMT_DRAWINGS_POS_CURRENT)::DOUBLE AS CC_AMT_DRAWINGS_POS_CURRENT_MAX,
+  avg(AMT_DRAWINGS_POS_CURRENT) AS CC_AMT_DRAWINGS_POS_CURRENT_MEAN,
+  coalesce(sum(AMT_DRAWINGS_POS_CURRENT), 0)::DOUBLE AS CC_AMT_DRAWINGS_POS_CURRENT_SUM,
+  min(AMT_INST_MIN_REGULARITY)::DOUBLE AS CC_AMT_INST_MIN_REGULARITY_MIN,
+  max(AMT_INST_MIN_REGULARITY)::DOUBLE AS CC_AMT_INST_MIN_REGULARITY_MAX,
+  avg(AMT_INST_MIN_REGULARITY) AS CC_AMT_INST_MIN_REGULARITY_MEAN,
+  min(AMT_PAYMENT_CURRENT)::DOUBLE AS CC_AMT_PAYMENT_CURRENT_MIN,
+  max(AMT_PAYMENT_CURRENT)::DOUBLE AS CC_AMT_PAYMENT_CURRENT_MAX,
+  avg(AMT_PAYMENT_CURRENT) AS CC_AMT_PAYMENT_CURRENT_MEAN,
+  coalesce(sum(AMT_PAYMENT_CURRENT), 0)::DOUBLE AS CC_AMT_PAYMENT_CURRENT_SUM,
+  min(AMT_PAYMENT_TOTAL_CURRENT)::DOUBLE AS CC_AMT_PAYMENT_TOTAL_CURRENT_MIN,
+  max(AMT_PAYMENT_TOTAL_CURRENT)::DOUBLE AS CC_AMT_PAYMENT_TOTAL_CURRENT_MAX,
+  avg(AMT_PAYMENT_TOTAL_CURRENT) AS CC_AMT_PAYMENT_TOTAL_CURRENT_MEAN,
+  coalesce(sum(AMT_PAYMENT_TOTAL_CURRENT), 0)::DOUBLE AS CC_AMT_PAYMENT_TOTAL_CURRENT_SUM,
+  min(AMT_RECEIVABLE_PRINCIPAL)::DOUBLE AS CC_AMT_RECEIVABLE_PRINCIPAL_MIN,
+  max(AMT_RECEIVABLE_PRINCIPAL)::DOUBLE AS CC_AMT_RECEIVABLE_PRINCIPAL_MAX,
+  avg(AMT_RECEIVABLE_PRINCIPAL) AS CC_AMT_RECEIVABLE_PRINCIPAL_MEAN,
+  min(AMT_RECIVABLE)::DOUBLE AS CC_AMT_RECIVABLE_MIN,
+  max(AMT_RECIVABLE)::DOUBLE AS CC_AMT_RECIVABLE_MAX,
+  avg(AMT_RECIVABLE) AS CC_AMT_RECIVABLE_MEAN,
+  min(AMT_TOTAL_RECEIVABLE)::DOUBLE AS CC_AMT_TOTAL_RECEIVABLE_MIN,
+  max(AMT_TOTAL_RECEIVABLE)::DOUBLE AS CC_AMT_TOTAL_RECEIVABLE_MAX,
+  avg(AMT_TOTAL_RECEIVABLE) AS CC_AMT_TOTAL_RECEIVABLE_MEAN,
+  min(CNT_DRAWINGS_ATM_CURRENT)::DOUBLE AS CC_CNT_DRAWINGS_ATM_CURRENT_MIN,
+  max(CNT_DRAWINGS_ATM_CURRENT)::DOUBLE AS CC_CNT_DRAWINGS_ATM_CURRENT_MAX,
+  avg(CNT_DRAWINGS_ATM_CURRENT) AS CC_CNT_DRAWINGS_ATM_CURRENT_MEAN,
+  coalesce(sum(CNT_DRAWINGS_ATM_CURRENT), 0)::DOUBLE AS CC_CNT_DRAWINGS_ATM_CURRENT_SUM,
+  min(CNT_DRAWINGS_CURRENT)::DOUBLE AS CC_CNT_DRAWINGS_CURRENT_MIN,
+  max(CNT_DRAWINGS_CURRENT)::DOUBLE AS CC_CNT_DRAWINGS_CURRENT_MAX,
+  avg(CNT_DRAWINGS_CURRENT) AS CC_CNT_DRAWINGS_CURRENT_MEAN,
+  coalesce(sum(CNT_DRAWINGS_CURRENT), 0)::DOUBLE AS CC_CNT_DRAWINGS_CURRENT_SUM,
+  min(CNT_DRAWINGS_POS_CURRENT)::DOUBLE AS CC_CNT_DRAWINGS_POS_CURRENT_MIN,
+  max(CNT_DRAWINGS_POS_CURRENT)::DOUBLE AS CC_CNT_DRAWINGS_POS_CURRENT_MAX,
+  avg(CNT_DRAWINGS_POS_CURRENT) AS CC_CNT_DRAWINGS_POS_CURRENT_MEAN,
+  coalesce(sum(CNT_DRAWINGS_POS_CURRENT), 0)::DOUBLE AS CC_CNT_DRAWINGS_POS_CURRENT_SUM,
+  max(SK_DPD)::DOUBLE AS CC_SK_DPD_MAX,
+  avg(SK_DPD) AS CC_SK_DPD_MEAN,
+  max(SK_DPD_DEF)::DOUBLE AS CC_SK_DPD_DEF_MAX,
+  avg(SK_DPD_DEF) AS CC_SK_DPD_DEF_MEAN,
+  count(*)::BIGINT AS CC_COUNT
+FROM credit_card_balance WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR
+"""
