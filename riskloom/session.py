@@ -9,11 +9,11 @@ be visible to other executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _configured_dir(spark: SparkSession) -> str | None:
@@ -43,13 +43,25 @@ def shared_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique output folder for one run of a job, under the shared folder."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = f"{base}/riskloom-out/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/riskloom-out/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a table in the shared folder and read back.
+
+    It cuts the lineage: what follows reads the files, also after an executor is lost.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df`` marked for a broadcast join if it is known to have at most ``rows`` rows; else Spark chooses the join.
+
+    Only for narrow, stored tables: the rows are counted here.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
