@@ -30,7 +30,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 ROWS_AT_ONCE = 1000
 #: Chunks between white space whose ids a task remembers, and the longest such chunk.
-REMEMBERED, REMEMBERED_CHARS = 500_000, 40
+REMEMBERED, REMEMBERED_CHARS = 800_000, 40
+STOPS = ".,;:!?%*#$&|"
 #: Python splits at these separators; the tokenizer keeps them as characters.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Sequence numbers of one task stay below this.
@@ -50,23 +51,39 @@ class ChunkEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _learn(self, texts: list[str]) -> None:
+        for at in range(0, len(texts), 10_000):
+            found = self.tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False)
+            self.known.update(zip(texts[at : at + 10_000], (np.array(x.ids, "<u4").tobytes() for x in found)))
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         chunks = [[x] if _SEPARATORS.search(x) else x.split() for x in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list({x for doc in chunks for x in doc if x not in self.known})
         known = self.known
-        for at in range(0, len(new), 10_000):
-            known.update(zip(new[at : at + 10_000], self._encode(new[at : at + 10_000])))
+        new = {x for doc in chunks for x in doc if x not in known}
+        parts = {x: _word_and_stops(x) for x in new}
+        self._learn(list({p for pair in parts.values() for p in pair if p not in known}))
+        known.update((x, known[word] + known[stops]) for x, (word, stops) in parts.items())
         for doc in chunks:
             yield b"".join(map(known.__getitem__, doc))
         for x in new:
             if len(x) > REMEMBERED_CHARS:
-                del known[x]
+                known.pop(x, None)
+                known.pop(parts[x][0], None)
+
+
+def _word_and_stops(chunk: str) -> tuple[str, str]:
+    """A chunk of letters and the stops after it, which the tokenizer never merges; other chunks stay whole.
+
+    The tokenizer works on lower case, so words of ASCII letters are looked up in
+    it. Beyond the Latin letters its normal form can turn a letter into a letter
+    and a mark, and marks merge with stops.
+    """
+    word = chunk.rstrip(STOPS)
+    if not word.lower().isalpha() or max(word) > "\u024f":
+        return chunk, ""
+    return word.lower() if word.isascii() else word, chunk[len(word) :]
 
 
 @lru_cache(maxsize=2)

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from riskloom.llm import packing
 
 # Texts made up for the tests.
-TEXTS = ["", None, "Der Ärger, it's 42!", "a\x1cb \x1f c", "<|endoftext|> is text", "word " * 9000, "é" * 3000, " 　 é x y"]
+TEXTS = ["", None, "Der Ärger, it's 42!", "a\x1cb \x1f c", "<|endoftext|> is text", "Word, WORD... wörter: ÄRGER; İ, x²! a.b, |c| d's, s%%% (e). ́f,", "word " * 9000, "é" * 3000, " 　 é x y"]
 
 
 def plain_ids(folder, text):
