@@ -32,6 +32,8 @@ ROWS_AT_ONCE = 1000
 #: Chunks between white space whose ids a task remembers, and the longest such chunk.
 REMEMBERED, REMEMBERED_CHARS = 800_000, 40
 STOPS = ".,;:!?%*#$&|"
+#: Words that the tokenizer gets as one text, since each call has its cost.
+JOINED = 200
 #: Python splits at these separators; the tokenizer keeps them as characters.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Sequence numbers of one task stay below this.
@@ -47,14 +49,31 @@ class ChunkEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
     def _learn(self, texts: list[str]) -> None:
+        """Encodes plain words many at once: each ends with the first token that closes a word."""
+        plain = [x for x in texts if x.isalpha() and x.isascii()]
+        groups = [plain[i : i + JOINED] for i in range(0, len(plain), JOINED)]
+        for group, ids in zip(groups, self._encode([" ".join(g) for g in groups])):
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) != len(group):
+                raise ValueError("the tokenizer doesn't close every word with a token of its own")
+            data = ids.tobytes()
+            self.known.update((x, data[4 * i : 4 * j]) for x, i, j in zip(group, [0, *ends.tolist()], ends.tolist()))
+        others = [x for x in texts if x not in self.known]
+        self.known.update(zip(others, (ids.tobytes() for ids in self._encode(others))))
+
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         for at in range(0, len(texts), 10_000):
-            found = self.tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False)
-            self.known.update(zip(texts[at : at + 10_000], (np.array(x.ids, "<u4").tobytes() for x in found)))
+            for found in self.tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False):
+                yield np.array(found.ids, "<u4")
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         chunks = [[x] if _SEPARATORS.search(x) else x.split() for x in texts]
