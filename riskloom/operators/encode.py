@@ -2,10 +2,8 @@
 
 Fitting is one aggregation whose result has one row per column (or per column
 and value) and is small by construction; applying is a projection, with the
-fitted values inlined as literals. Vocabularies are capped: a column with more
-distinct values than ``max_values`` keeps its most frequent values and folds the
-rest into one ``_OTHER`` indicator, so free-text values cannot blow up the width
-of a matrix.
+fitted values inlined as literals. Every distinct value of a text column gets an
+indicator; label codes, which name no columns, are joined and never collected.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from riskloom.functions.arith import finite_or_null
 from riskloom.operators.quantiles import median_values
 
 MISSING = "missing"
-MAX_VALUES = 200
 
 
 def value_counts_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -32,31 +29,19 @@ def value_counts_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_vocabulary(df: DataFrame, cols: Sequence[str], max_values: int = MAX_VALUES) -> dict[str, list[str]]:
-    """Sorted distinct present values per column, at most ``max_values`` (most frequent kept)."""
-    if not cols:
-        return {}
-    counts = value_counts_long(df, cols)
-    w = Window.partitionBy("COLUMN_NAME").orderBy(F.col("COUNT").desc(), F.col("VALUE"))
-    kept = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_values + 1)
+def fit_vocabulary(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted distinct present values per column; they name the indicator columns."""
     vocab: dict[str, list[str]] = {c: [] for c in cols}
-    overflow: set[str] = set()
-    for r in kept.collect():
-        if r["_r"] > max_values:
-            overflow.add(r["COLUMN_NAME"])
-        else:
+    if cols:
+        for r in value_counts_long(df, cols).select("COLUMN_NAME", "VALUE").collect():
             vocab[r["COLUMN_NAME"]].append(r["VALUE"])
-    for c in vocab:
-        vocab[c].sort()
-        if c in overflow:
-            vocab[c].append(None)  # marks a folded remainder
-    return vocab
+    return {c: sorted(values) for c, values in vocab.items()}
 
 
 def one_hot_specs(
-    cols: Sequence[str], vocab: Mapping[str, Sequence[str | None]], null_category: bool = True
+    cols: Sequence[str], vocab: Mapping[str, Sequence[str]], null_category: bool = True
 ) -> list[tuple[str, Column]]:
-    """(name, indicator) pairs: ``COL_value``, plus ``COL__OTHER`` and ``COL_nan`` when needed."""
+    """(name, indicator) pairs: ``COL_value`` for every value, plus ``COL_nan`` when asked for."""
     out = []
     seen: set[str] = set()
 
@@ -71,12 +56,9 @@ def one_hot_specs(
         return n
 
     for c in cols:
-        values = [v for v in vocab.get(c, []) if v is not None]
         x = F.col(c).cast("string")
-        for v in values:
+        for v in vocab.get(c, []):
             out.append((unique(f"{c}_{v}"), F.coalesce(x == F.lit(v), F.lit(False)).cast("int")))
-        if None in vocab.get(c, []):
-            out.append((unique(f"{c}__OTHER"), (x.isNotNull() & ~x.isin(values)).cast("int")))
         if null_category:
             out.append((unique(f"{c}_nan"), x.isNull().cast("int")))
     return out
@@ -85,13 +67,12 @@ def one_hot_specs(
 def one_hot(
     df: DataFrame,
     cols: Sequence[str],
-    vocab: Mapping[str, Sequence[str | None]] | None = None,
+    vocab: Mapping[str, Sequence[str]] | None = None,
     null_category: bool = True,
-    max_values: int = MAX_VALUES,
 ) -> tuple[DataFrame, list[str]]:
     """Replace each text column by its indicators; returns the frame and the new names."""
     if vocab is None:
-        vocab = fit_vocabulary(df, cols, max_values)
+        vocab = fit_vocabulary(df, cols)
     specs = one_hot_specs(cols, vocab, null_category)
     dropped = set(cols)
     out = df.select(*[F.col(c) for c in df.columns if c not in dropped], *[e.alias(n) for n, e in specs])
@@ -99,7 +80,7 @@ def one_hot(
 
 
 def share_exprs(
-    cols: Sequence[str], vocab: Mapping[str, Sequence[str | None]], prefix: str, null_category: bool = True
+    cols: Sequence[str], vocab: Mapping[str, Sequence[str]], prefix: str, null_category: bool = True
 ) -> list[Column]:
     """Per-key share of rows in each category: the mean of each indicator."""
     return [F.avg(e).alias(f"{prefix}_{n}_MEAN") for n, e in one_hot_specs(cols, vocab, null_category)]
@@ -116,45 +97,16 @@ def label_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return distinct.select("COLUMN_NAME", "VALUE", (F.row_number().over(w) - 1).cast("int").alias("CODE"))
 
 
-MAX_INLINE_CODES = 10_000
-
-
-def apply_label_codes(
-    df: DataFrame, codes: DataFrame, cols: Sequence[str], max_inline: int = MAX_INLINE_CODES
-) -> DataFrame:
+def apply_label_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace text columns by their codes (a value unseen at fit time gets missing).
 
-    Columns with at most ``max_inline`` codes use an inlined map lookup; the
-    codes of larger (free-text) columns are joined instead of collected.
+    The codes are joined without a hint: Spark broadcasts them where they are small.
     """
-    codes = codes.where(F.col("COLUMN_NAME").isin(list(cols)))
-    sizes = {r["COLUMN_NAME"]: r["n"] for r in codes.groupBy("COLUMN_NAME").agg(F.count(F.lit(1)).alias("n")).collect()}
-    small = [c for c in cols if sizes.get(c, 0) <= max_inline]
-    table: dict[str, dict[str, int]] = {c: {} for c in small}
-    for r in codes.where(F.col("COLUMN_NAME").isin(small)).collect():
-        table[r["COLUMN_NAME"]][r["VALUE"]] = r["CODE"]
-    out = []
-    for c in df.columns:
-        if c in table:
-            m = table[c]
-            if m:
-                lookup = F.create_map(*[x for k, v in sorted(m.items()) for x in (F.lit(k), F.lit(v))])
-                out.append(lookup[F.coalesce(F.col(c), F.lit(MISSING))].cast("int").alias(c))
-            else:
-                out.append(F.lit(None).cast("int").alias(c))
-        else:
-            out.append(F.col(c))
-    res = df.select(*out)
+    res = df
     for c in cols:
-        if c in table:
-            continue
         side = codes.where(F.col("COLUMN_NAME") == c).select(F.col("VALUE").alias("_lv"), F.col("CODE").alias("_lc"))
-        res = (
-            res.join(side, F.coalesce(F.col(c), F.lit(MISSING)) == F.col("_lv"), "left")
-            .withColumn(c, F.col("_lc"))
-            .drop("_lv", "_lc")
-        )
-    return res
+        res = res.join(side, F.coalesce(F.col(c), F.lit(MISSING)) == F.col("_lv"), "left").withColumn(c, F.col("_lc")).drop("_lv", "_lc")
+    return res.select(*df.columns)
 
 
 def fit_medians(

@@ -32,7 +32,7 @@ from riskloom.models.learners import (
 from riskloom.operators.folds import assign_folds
 from riskloom.plans import application as appf
 from riskloom.plans import matrix as mx
-from riskloom.session import job_dir
+from riskloom.session import job_dir, shared_dir
 from riskloom.sources.outputs import append_results, write_predictions
 
 KEY = "SK_ID_CURR"
@@ -44,13 +44,19 @@ def folds_for(matrix: DataFrame, k: int = 5, seed: int = 42, stratified: bool =
     return assign_folds(lab, KEY, k, seed, stratify="TARGET" if stratified else None)
 
 
+def auc_table(spark: SparkSession, res: FitResult) -> DataFrame:
+    """FOLD and AUC: each fold, then ``mean`` and ``std`` (population) over the folds, and ``pooled``."""
+    folds = res.fold_auc.select(F.col("FOLD").cast("string").alias("FOLD"), "AUC")
+    over = folds.agg(F.avg("AUC").alias("mean"), F.stddev_pop("AUC").alias("std")).unpivot([], ["mean", "std"], "FOLD", "AUC")
+    pooled = spark.createDataFrame([("pooled", res.pooled_auc)], "FOLD string, AUC double")
+    return folds.unionByName(over).unionByName(pooled)
+
+
 def write_fit(spark: SparkSession, name: str, res: FitResult) -> str:
-    """Store OOF scores, fold and pooled AUC, importances and test predictions."""
+    """Store OOF scores, the AUC of each fold, their mean and deviation, the pooled AUC, importances and test predictions."""
     path = job_dir(spark, name)
     res.oof.write.mode("overwrite").parquet(f"{path}/oof")
-    aucs = res.fold_auc.select(F.col("FOLD").cast("string").alias("FOLD"), "AUC").unionByName(
-        spark.createDataFrame([("pooled", res.pooled_auc)], "FOLD string, AUC double")
-    )
+    aucs = auc_table(spark, res)
     aucs.write.mode("overwrite").parquet(f"{path}/auc")
     if res.importance is not None:
         res.importance.write.mode("overwrite").parquet(f"{path}/importance")
@@ -245,7 +251,7 @@ def ablation_experiments(spark: SparkSession, data_dir: str, rounds: int | None
         res = cross_fit(m, learner, folds, features=f)
         rows.append((name, None if res.pooled_auc is None else round(res.pooled_auc, 6)))
     out = spark.createDataFrame(rows, "Experiment string, AUC double")
-    append_results(spark, f"{job_dir(spark, 'ablation_experiments')}/experiment_log", out)
+    append_results(spark, f"{shared_dir(spark)}/experiment_log", out)  # one log for all runs
     return out
 
 

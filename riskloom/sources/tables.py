@@ -127,13 +127,8 @@ def read_table(
     data_dir: str,
     name: str,
     columns: Iterable[str] | None = None,
-    limit: int | None = None,
 ) -> DataFrame:
-    """Read one stored table with its declared schema, optionally pruned.
-
-    ``limit`` is a debug mode that keeps the first rows in key order; it is for
-    trying a recipe on a slice by hand, never used by the registered jobs.
-    """
+    """Read one stored table with its declared schema, optionally pruned."""
     schema = SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
@@ -141,9 +136,6 @@ def read_table(
     df = reader.parquet(table_path(data_dir, name))
     if columns is not None:
         df = df.select(*columns)
-    if limit is not None:
-        key = df.columns[0]
-        df = df.orderBy(key).limit(limit)
     return df
 
 

@@ -7,11 +7,9 @@ batch's epoch. A restarted query resumes from its checkpoint; a replayed epoch
 overwrites its own folder, so no row is lost or counted twice. Readers take
 the latest version of each key.
 
-Repeats are dropped with a watermark on ``RECORDED_AT``: a record can arrive up
-to ``lateness`` behind the newest record seen and still count; the dedup state
-for older records is evicted, so state stays bounded by the lateness window.
-Per-applicant totals keep one state row per applicant; daily totals keep one
-state row per day and applicant, evicted once the day is past the watermark.
+Repeats are dropped however late they arrive, so every distinct record stays in
+the state of the stream. That state is kept by RocksDB, which holds on local disk
+what doesn't fit in memory and copies it to the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -21,26 +19,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.arith import positive_part
-from riskloom.sources.tables import SCHEMAS
+from riskloom.session import job_dir
+from riskloom.sources.tables import SCHEMAS, table_path
 
 KEY = "SK_ID_CURR"
-LATENESS = "46 days"  # records may arrive up to 45 days behind the newest one
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
 
 
 def instalment_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of instalment records from Parquet files under ``source``, oldest file first."""
-    return (
+    """Stream of instalment records from ``source``, a folder of Parquet files or a single one, oldest file first."""
+    reader = (
         spark.readStream.schema(SCHEMAS["installments_payments"])
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
-        .parquet(source)
     )
+    if _is_folder(spark, source):
+        return reader.parquet(source)
+    folder, _, name = source.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def deduplicated(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Exact repeats dropped across arrivals; dedup state bounded by the lateness window."""
-    cols = stream.columns
-    return stream.withWatermark("RECORDED_AT", lateness).dropDuplicates(cols)
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Exact repeats dropped across all arrivals."""
+    return stream.dropDuplicates(stream.columns)
 
 
 def utc_day(ts):
@@ -52,11 +58,11 @@ def _dpd():
     return positive_part(F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT"))
 
 
-def lateness_updates(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def lateness_updates(stream: DataFrame) -> DataFrame:
     """Running per-applicant totals over distinct records."""
     dpd = _dpd()
     return (
-        deduplicated(stream, lateness)
+        deduplicated(stream)
         .groupBy(KEY)
         .agg(
             F.count(F.lit(1)).alias("ROWS"),
@@ -69,11 +75,11 @@ def lateness_updates(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
     )
 
 
-def daily_updates(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def daily_updates(stream: DataFrame) -> DataFrame:
     """Running totals per UTC day and applicant over distinct records."""
     late = F.col("DAYS_ENTRY_PAYMENT") > F.col("DAYS_INSTALMENT")
     return (
-        deduplicated(stream, lateness)
+        deduplicated(stream)
         .groupBy(F.window("RECORDED_AT", "1 day").alias("_day"), KEY)
         .agg(
             F.count(F.lit(1)).alias("PAYMENTS"),
@@ -95,6 +101,7 @@ def _epoch_writer(sink: str):
 
 def start(updates: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Run the update stream into the epoch-versioned table at ``sink``."""
+    updates.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -148,6 +155,20 @@ def daily_totals_table(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
+def instalment_lateness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lateness totals of every applicant, from the stored instalment records read as a stream."""
+    root = job_dir(spark, "instalment_lateness")
+    run_lateness(spark, table_path(data_dir, "installments_payments"), f"{root}/table", f"{root}/checkpoint")
+    return lateness_table(spark, f"{root}/table")
+
+
+def daily_payment_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment totals of every day, from the stored instalment records read as a stream."""
+    root = job_dir(spark, "daily_totals")
+    run_daily_totals(spark, table_path(data_dir, "installments_payments"), f"{root}/table", f"{root}/checkpoint")
+    return daily_totals_table(spark, f"{root}/table")
+
+
 # ---------------------------------------------------------------- single-pass equivalents
 
 

@@ -95,6 +95,45 @@ def test_streams_equal_one_batch_pass(spark):
     assert got_d == exp_d
 
 
+def test_stored_records_as_a_stream_lose_no_late_row(spark, odd_dir):
+    from riskloom.sources.tables import read_table
+
+    whole = read_table(spark, odd_dir, "installments_payments")
+    got = payments.instalment_lateness_stream(spark, odd_dir)
+    assert got.agg(F.sum("ROWS")).first()[0] == whole.distinct().count()
+    assert got.count() == whole.select("SK_ID_CURR").distinct().count()
+
+
+def test_every_value_of_a_wide_column_gets_an_indicator_and_a_code(spark):
+    from riskloom.operators import encode
+
+    df = spark.createDataFrame([(i, f"v{i % 300:03d}") for i in range(600)] + [(600, None)], "id long, kind string")
+    wide, names = encode.one_hot(df, ["kind"])
+    assert len(names) == 301
+    assert wide.select(*[F.sum(n) for n in names[:300]]).first() == (2,) * 300
+    coded = encode.apply_label_codes(df, encode.label_codes(df, ["kind"]), ["kind"])
+    assert coded.columns == ["id", "kind"]
+    assert {r.id: r.kind for r in coded.collect()} == {i: i % 300 + 1 for i in range(600)} | {600: 0}
+
+
+def test_correlations_leave_out_applicants_with_two_scores(spark):
+    app = spark.createDataFrame([(i, None) for i in range(1, 5)], "SK_ID_CURR long, TARGET int")
+    rows = [(m, i, 0.1 * i * i + k) for k, m in enumerate(["gbt_ultra", "mlp"]) for i in range(1, 5)] + [("mlp", 4, 0.5)]
+    table = spark.createDataFrame(rows, "MODEL string, SK_ID_CURR long, SCORE double")
+    found = {(r.MODEL_A, r.MODEL_B): r.N for r in scores.model_correlations(table, app).collect()}
+    assert found[("mlp", "mlp")] == 3 and found[("gbt_ultra", "gbt_ultra")] == 4
+
+
+def test_auc_table_has_mean_and_deviation(spark):
+    from types import SimpleNamespace
+
+    from riskloom.plans.modelling import auc_table
+
+    fit = SimpleNamespace(fold_auc=spark.createDataFrame([(0, 0.6), (1, 0.8)], "FOLD int, AUC double"), pooled_auc=0.65)
+    rows = {r.FOLD: round(r.AUC, 9) for r in auc_table(spark, fit).collect()}
+    assert rows == {"0": 0.6, "1": 0.8, "mean": 0.7, "std": 0.1, "pooled": 0.65}
+
+
 def test_matrix_widths(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     tables = mx.load_tables(spark, d, mx.BASIC_TABLES)
