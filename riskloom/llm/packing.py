@@ -30,7 +30,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 ROWS_AT_ONCE = 1000
 #: Chunks between white space whose ids a task remembers, and the longest such chunk.
-REMEMBERED, REMEMBERED_CHARS = 500_000, 40
+REMEMBERED, REMEMBERED_CHARS = 1_000_000, 40
 STOPS = ".,;:!?%*#$&|"
 #: Words that the tokenizer gets as one text, since each call has its cost.
 JOINED = 200
