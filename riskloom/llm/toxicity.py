@@ -26,6 +26,8 @@ WORDS = 1 << 18
 #: Standard deviations above chance, and documents, at which a word counts as toxic.
 ABOVE_CHANCE, LEAST_DOCUMENTS = 6.0, 5
 EPOCHS = 30
+#: Characters of the texts whose words are tagged together: with more, fewer steps are taken one by one.
+CHARS_AT_ONCE = 4_000_000
 
 
 @dataclass
@@ -153,7 +155,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for part in slices(texts):
+            for part in slices(texts, CHARS_AT_ONCE):
                 scores, spans = zip(*judge(sent.value, texts[part]))
                 yield pa.RecordBatch.from_arrays([batch.column(0)[part], pa.array(scores), pa.array(spans, kind)], ["doc_id", "score", "spans"])
 

@@ -55,11 +55,11 @@ def find_words(texts: list[str]) -> Words:
     return Words(codes, starts, ends, begins[:-1], np.searchsorted(starts, begins))
 
 
-def slices(texts: list[str]) -> Iterator[slice]:
-    """Consecutive slices of at most CHARS_AT_ONCE characters, or of one text."""
+def slices(texts: list[str], chars: int = CHARS_AT_ONCE) -> Iterator[slice]:
+    """Consecutive slices of at most ``chars`` characters, or of one text."""
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > CHARS_AT_ONCE:
+        if size and size + len(text) > chars:
             yield slice(start, i)
             start, size = i, 0
         size += len(text) + 1
