@@ -4,7 +4,7 @@ One model per fold: preprocessing and model are fitted on the other folds,
 the held-out fold gets out-of-fold (OOF) scores, and the unlabelled applicants
 get the mean of the fold models' scores. The matrix is checkpointed once
 (lineage cut in the shared checkpoint folder), each fold's assembled rows are
-persisted while its model trains, and all scores are checkpointed together.
+persisted while the models train, and all scores are checkpointed together.
 """
 
 from __future__ import annotations
@@ -79,8 +79,14 @@ def _fit_fold(learner, train: DataFrame, valid: DataFrame | None, features, augm
     va = None
     if valid is not None:
         va = prep.assemble(valid.withColumn("label", F.col(LABEL).cast("double")), [KEY, "label"])
-    model = learner.fit(tr, va)
-    return model, prep, add, tr
+    return fit_models(learner, [(tr, va)])[0], prep, add, tr
+
+
+def fit_models(learner, frames: Sequence[tuple[DataFrame, DataFrame | None]]) -> list:
+    """One model per (train, validation) pair; learners that can, train them side by side."""
+    if hasattr(learner, "fit_all"):
+        return learner.fit_all(frames)
+    return [learner.fit(train, valid) for train, valid in frames]
 
 
 def cross_fit(
@@ -110,7 +116,7 @@ def cross_fit(
         shared_prep = fit_preparation(base, features, "constant")
         shared = shared_prep.assemble(labelled_rows, keep).persist(StorageLevel.MEMORY_AND_DISK)
 
-    parts, imps, rounds, curves, cached = [], [], [], {}, []
+    parts, imps, rounds, curves, cached, prepared = [], [], [], {}, [], []
     for f in ks:
         if shared is not None:
             assembled, prep = shared, shared_prep
@@ -124,9 +130,12 @@ def cross_fit(
             prep = fit_preparation(train_rows, feats, learner.prep_mode)
             assembled = prep.assemble(rows, keep).persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(assembled)
-        train = assembled.where(F.col("FOLD").isNotNull() & F.col("label").isNotNull() & (F.col("FOLD") != f))
-        valid = assembled.where(F.col("FOLD") == f)
-        model = learner.fit(train, valid)
+        prepared.append((f, assembled, prep))
+    models = fit_models(learner, [
+        (rows.where(F.col("FOLD").isNotNull() & F.col("label").isNotNull() & (F.col("FOLD") != f)), rows.where(F.col("FOLD") == f))
+        for f, rows, _ in prepared
+    ])
+    for (f, assembled, prep), model in zip(prepared, models):
         scored = model.score(assembled.where((F.col("FOLD") == f) | (F.col("FOLD").isNull() & F.col("label").isNull())))
         parts.append(scored.select(KEY, "FOLD", F.lit(f).alias("_FIT"), "SCORE"))
         imp = _importance_table(spark, prep.features, getattr(model, "importances", None), f)

@@ -6,9 +6,8 @@ fold and pooled AUC, feature importance, predictions as ``SK_ID_CURR,TARGET``)
 under a fresh folder of the shared working folder, and returns one row per
 applicant with ``SCORE`` (or the submission itself).
 
-Boosting runs at most ``rounds`` trees (``BoostPreset.rounds``); Spark's
-gradient boosting launches distributed work for every tree level, so the
-round budget is a parameter rather than thousands of rounds.
+Boosting adds trees until the validation AUC has not improved for the preset's
+patience; ``rounds`` lowers the preset's limit of 5000.
 """
 
 from __future__ import annotations
@@ -18,11 +17,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.models.boosting import PRESETS, AdaBoost, BoostedTrees
 from riskloom.models.crossfit import FitResult, cross_fit, feature_columns, holdout_fit, refit_all
 from riskloom.models.learners import (
-    PRESETS,
-    AdaBoost,
-    BoostedTrees,
     DecisionTree,
     ExtraTrees,
     Logistic,
@@ -32,7 +29,7 @@ from riskloom.models.learners import (
 from riskloom.operators.folds import assign_folds
 from riskloom.plans import application as appf
 from riskloom.plans import matrix as mx
-from riskloom.session import job_dir, shared_dir
+from riskloom.session import job_dir, shared_dir, stored
 from riskloom.sources.outputs import append_results, write_predictions
 
 KEY = "SK_ID_CURR"
@@ -183,7 +180,7 @@ def mlp_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_average_cv(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """The pro boosting cross-fitted under five seeds, each with its own folds; scores averaged."""
-    m = with_interactions(_compact(spark, data_dir), spark, data_dir)
+    m = stored(with_interactions(_compact(spark, data_dir), spark, data_dir), "seed_average_matrix")
     parts = []
     for s in SEEDS:
         res = cross_fit(m, _boost("seed_average", rounds, seed=s), folds_for(m, 5, s))

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models.crossfit import cross_fit
-from riskloom.models.learners import PRESETS, BoostedTrees, Logistic, best_round
+from riskloom.models.boosting import MISSING_CODE, AdaBoost, BoostedTrees, BoostPreset, auc, best_round, boost, boost_stumps
+from riskloom.models.learners import Logistic
 from riskloom.operators.folds import assign_folds
 from riskloom.operators.neighbors import knn_join
 from riskloom.plans import matrix as mx
@@ -152,6 +153,30 @@ def test_best_round_with_patience():
     assert best_round(curve, patience=10) == 5
 
 
+def test_boosting_stops_when_patience_runs_out():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(800, 3)).astype(np.float32)
+    y = (rng.random(800) < 1 / (1 + np.exp(-2 * x[:, 0]))).astype(float)
+    preset = BoostPreset(step=0.3, depth=3, patience=5, rounds=500)
+    curve = [(r, a) for r, a, _ in boost(x[:500], y[:500], x[500:], y[500:], preset) if r]
+    best = max(curve, key=lambda c: c[1])
+    assert len(curve) < 500 and curve[-1][0] - best[0] == 5
+    assert best_round(curve, 5) == best[0] and best[1] > 0.75
+
+
+def test_auc_counts_ties_half():
+    assert auc(np.array([0.1, 0.5, 0.5, 0.9]), np.array([0.0, 0.0, 1.0, 1.0])) == pytest.approx(3.5 / 4)
+    assert auc(np.array([0.1, 0.2]), np.array([1.0, 1.0])) is None
+
+
+def test_stumps_treat_gaps_as_the_median():
+    x = np.array([[1], [2], [8], [9], [10], [MISSING_CODE]], dtype=np.float32)
+    y = np.array([0, 0, 1, 1, 1, 1.0])
+    _, _, tree = next(boost_stumps(x, y, rounds=1, rate=0.1))
+    votes = tree.predict(np.array([[0], [2], [8], [MISSING_CODE]], dtype=np.float32))
+    assert list(np.sign(votes)) == [-1, -1, 1, 1]
+
+
 def _planted(spark, n=600, seed=7):
     rng = np.random.default_rng(seed)
     signal = rng.normal(size=n)
@@ -163,7 +188,7 @@ def _planted(spark, n=600, seed=7):
     return spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, SIGNAL double, NOISE double")
 
 
-@pytest.mark.parametrize("learner", [Logistic(iterations=30), BoostedTrees(PRESETS["depthwise"].__class__(depth=3, rounds=8))])
+@pytest.mark.parametrize("learner", [Logistic(iterations=30), BoostedTrees(BoostPreset(step=0.1, depth=3, patience=20)), AdaBoost(rounds=20)])
 def test_models_find_a_planted_signal(spark, learner):
     df = _planted(spark)
     lab = df.where(F.col("TARGET").isNotNull()).select("SK_ID_CURR", "TARGET")
