@@ -10,9 +10,10 @@ persisted while the models train, and all scores are checkpointed together.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,10 +84,15 @@ def _fit_fold(learner, train: DataFrame, valid: DataFrame | None, features, augm
 
 
 def fit_models(learner, frames: Sequence[tuple[DataFrame, DataFrame | None]]) -> list:
-    """One model per (train, validation) pair; learners that can, train them side by side."""
+    """One model per (train, validation) pair, trained side by side.
+
+    An iterative fit is a chain of short jobs; several chains at once keep the executors busy.
+    """
     if hasattr(learner, "fit_all"):
         return learner.fit_all(frames)
-    return [learner.fit(train, valid) for train, valid in frames]
+    fit = inheritable_thread_target(frames[0][0].sparkSession)(lambda pair: learner.fit(*pair))
+    with ThreadPoolExecutor(len(frames)) as pool:
+        return list(pool.map(fit, frames))
 
 
 def cross_fit(

@@ -5,28 +5,29 @@ Modes:
 * ``"constant"`` (boosted trees): non-finite and missing values become one
   constant far below every real value, so trees can route them apart without
   anything being fitted;
-* ``"median"``: training medians (one sketch pass, rank error below 1/10,000)
-  fill gaps (forests, single trees, boosting of stumps);
+* ``"median"``: exact training medians fill gaps (forests, single trees);
 * ``"median_standard"``: medians, then standardising with the training mean
   and population deviation (logistic regression);
 * ``"mean_minmax"``: columns with no value dropped, training means fill gaps,
   then scaling to the training range (neural network).
 
-Fitted values are one number per column; they are collected (one row per
+Values are summed up in long form, one group per column, so the plan stays small
+however many columns there are. The fitted numbers are collected (one row per
 column) and inlined as literals.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.arith import finite_or_null
-from riskloom.operators.encode import fit_means, fit_medians, fit_minmax, fit_standard
+from riskloom.operators.quantiles import quantiles
 
 MISSING_CODE = -1.0e15
 
@@ -68,21 +69,31 @@ class Prepared:
         ).select(*keep, "features")
 
 
+def filled_scale(stats: Row, fill: float) -> tuple[float, float]:
+    """Mean and population deviation of a column once ``fill`` is in its gaps."""
+    share = stats["present"] / stats["rows"]
+    mean = share * stats["mean"] + (1 - share) * fill
+    variance = share * (stats["std"] ** 2 + (stats["mean"] - mean) ** 2) + (1 - share) * (fill - mean) ** 2
+    return mean, math.sqrt(variance)
+
+
 def fit_preparation(train: DataFrame, features: Sequence[str], mode: str) -> Prepared:
-    feats = list(features)
+    """Fit on ``train``; except in mode ``constant``, columns without any value are dropped."""
     if mode == "constant":
-        return Prepared(mode, feats)
-    if mode in ("median", "median_standard"):
-        fills = fit_medians(train, feats, exact=False)
-        feats = [c for c in feats if fills.get(c) is not None]
-        prep = Prepared(mode, feats, fills)
-        if mode == "median_standard":
-            filled = train.select(*Prepared("median", feats, fills).columns())
-            prep.scales = fit_standard(filled, feats)
-        return prep
+        return Prepared(mode, list(features))
+    if mode not in ("median", "median_standard", "mean_minmax"):
+        raise ValueError(f"unknown preparation {mode!r}")
+    values = F.array(*[finite_or_null(c).cast("double") for c in features])
+    long = train.select(F.posexplode(values).alias("_at", "_v"))
+    found = long.groupBy("_at").agg(
+        F.count("_v").alias("present"), F.count(F.lit(1)).alias("rows"), F.avg("_v").alias("mean"),
+        F.stddev_pop("_v").alias("std"), F.min("_v").alias("lo"), F.max("_v").alias("hi"),
+    ).collect()
+    stats = {features[r["_at"]]: r for r in found if r["present"]}
+    feats = [c for c in features if c in stats]
     if mode == "mean_minmax":
-        fills = fit_means(train, feats)
-        feats = [c for c in feats if fills.get(c) is not None]
-        filled = train.select(*Prepared("median", feats, fills).columns())
-        return Prepared(mode, feats, fills, fit_minmax(filled, feats))
-    raise ValueError(f"unknown preparation {mode!r}")
+        fills = {c: stats[c]["mean"] for c in feats}
+        return Prepared(mode, feats, fills, {c: (stats[c]["lo"], stats[c]["hi"]) for c in feats})
+    fills = {features[r["_at"]]: r["QUANTILES"][0] for r in quantiles(long, "_v", ["_at"], [0.5]).collect()}
+    scales = {c: filled_scale(stats[c], fills[c]) for c in feats} if mode == "median_standard" else {}
+    return Prepared(mode, feats, fills, scales)

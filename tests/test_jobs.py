@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.models.crossfit import cross_fit
 from riskloom.models.boosting import MISSING_CODE, AdaBoost, BoostedTrees, BoostPreset, auc, best_round, boost, boost_stumps
 from riskloom.models.learners import Logistic
+from riskloom.models.prepare import fit_preparation
 from riskloom.operators.folds import assign_folds
 from riskloom.operators.neighbors import knn_join
 from riskloom.plans import matrix as mx
@@ -177,6 +178,17 @@ def test_stumps_treat_gaps_as_the_median():
     assert list(np.sign(votes)) == [-1, -1, 1, 1]
 
 
+def test_preparation_fits_exact_medians_and_scales(spark):
+    rows = [(1.0, None), (2.0, 5.0), (3.0, 7.0), (10.0, float("inf"))]
+    df = spark.createDataFrame(rows, "A double, B double").withColumn("EMPTY", F.lit(None).cast("double"))
+    prep = fit_preparation(df, ["A", "B", "EMPTY"], "median_standard")
+    assert prep.fills == {"A": 2.5, "B": 6.0} and prep.features == ["A", "B"]
+    assert prep.scales["A"] == pytest.approx((4.0, np.std([1, 2, 3, 10])))
+    assert prep.scales["B"] == pytest.approx((6.0, np.std([6, 5, 7, 6])))
+    ranged = fit_preparation(df, ["A", "B"], "mean_minmax")
+    assert ranged.fills == {"A": 4.0, "B": 6.0} and ranged.scales == {"A": (1.0, 10.0), "B": (5.0, 7.0)}
+
+
 def _planted(spark, n=600, seed=7):
     rng = np.random.default_rng(seed)
     signal = rng.normal(size=n)
