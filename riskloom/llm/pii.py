@@ -209,5 +209,6 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and digest of the strict spans of every document, and all its spans."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = find_personal_data(docs, learn_from(docs))
-    counts = [F.size(F.filter("strict_spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    kinds = F.col("strict_spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(_joined("strict_spans"), 256).alias("base_sha256"), _joined("spans").alias("spans"))

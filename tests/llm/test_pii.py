@@ -1,3 +1,4 @@
+import hashlib
 import re
 
 import numpy as np
@@ -86,3 +87,16 @@ def test_tagger_finds_looser_forms_and_leaves_the_rest(spark, documents):
     assert "Write to [EMAIL], x@y" in rows[2].text and "From [IP] and" in rows[2].text and "Call [PHONE] or" in rows[2].text
     assert rows[4].text == "x " * 100_000 + "[EMAIL]"
     assert pii.find_personal_data(documents([]), pii.learn_from(documents([]))).count() == 0
+
+
+def test_counts_and_digest_of_strict_spans(spark, tmp_path):
+    # Made-up addresses and numbers.
+    text = "é a@b.co, 10.0.0.1 and 10.0.0.2; 4111 1111 1111 1111; +44 20 7946 0958"
+    rows = [(1, text), (2, None), (3, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in pii.personal_data(spark, str(tmp_path)).collect()}
+    spans = "email:2:8,ip:10:18,ip:23:31,card:33:52,phone:54:70"
+    assert got[1][1:5] == (1, 2, 1, 1)
+    assert got[1].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+    assert set(spans.split(",")) <= set(got[1].spans.split(","))
+    assert got[2][1:] == got[3][1:] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
