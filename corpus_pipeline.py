@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import exact, language, packing, pii, simhash
+from riskloom.llm.rows import named_rows
 from riskloom.session import broadcast_if_small, stored
 
 
-def _kept(docs: DataFrame, decisions: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the rows that ``decisions(row, kept)`` lets go; ``row`` is the place in the scan of ``docs``."""
-    gone = stored(decisions.where(~F.col("kept")).select(F.col("row").alias("_row")), name)
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    return numbered.join(broadcast_if_small(gone), "_row", "left_anti").select(*docs.columns)
+def _kept(rows: DataFrame, decisions: DataFrame, name: str) -> DataFrame:
+    """The documents of ``rows(row, doc)`` but for those that ``decisions(row, kept)`` lets go."""
+    gone = stored(decisions.where(~F.col("kept")).select("row"), name)
+    return rows.join(broadcast_if_small(gone), "row", "left_anti").select("doc.*")
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +33,14 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose texts are equal but for white space."""
-    return _kept(docs, exact.find_copies(docs), "copies")
+    rows = named_rows(docs)
+    return _kept(rows, exact.find_copies(rows), "copies")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id."""
-    return _kept(docs, simhash.near_duplicates(docs), "near_copies")
+    rows = named_rows(docs)
+    return _kept(rows, simhash.near_duplicates(rows), "near_copies")
 
 
 def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import fuse
+from riskloom.llm.rows import named_rows
 from riskloom.session import broadcast_if_small, stored
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -44,9 +45,9 @@ def normalised(text: str = "text") -> F.Column:
 
 
 def numbered_texts(docs: DataFrame, digits: int = 64) -> DataFrame:
-    """``docs(doc_id, text)`` with ``row``, its place in the scan, ``n_chars``, ``text_sha256``, ``digest`` and the normalised ``bytes``."""
+    """``docs(row, doc_id, text)`` with ``n_chars``, ``text_sha256``, ``digest`` and the normalised ``bytes``."""
     texts = docs.select(
-        F.monotonically_increasing_id().alias("row"),
+        "row",
         F.col("doc_id").cast("long"),
         F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
         normalised().alias("bytes"),
@@ -55,9 +56,9 @@ def numbered_texts(docs: DataFrame, digits: int = 64) -> DataFrame:
 
 
 def group_rows(rows: DataFrame) -> DataFrame:
-    """``digest``, ``group_size`` and ``best``, which sorts highest: most characters, then smallest id, then first row."""
-    best = F.struct("n_chars", (-F.col("doc_id")).alias("id"), (-F.col("row")).alias("row"))
-    return rows.groupBy("digest").agg(F.count("*").alias("group_size"), F.max(best).alias("best"))
+    """``digest``, ``group_size`` and ``best``, which sorts first: most characters, then smallest id, any before null, then first row."""
+    best = F.struct((-F.col("n_chars")).alias("short"), F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")
+    return rows.groupBy("digest").agg(F.count("*").alias("group_size"), F.min(best).alias("best"))
 
 
 def _key() -> F.Column:
@@ -120,7 +121,7 @@ def merge(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Groups over the snapshot and the incoming ``rows`` together, as ``group_rows`` has them."""
     incoming = stored(screen(group_rows(rows), snapshot), "screened")
     known = incoming.where("maybe").drop("maybe")
-    exact = snapshot.groups.unionByName(known).groupBy("digest").agg(F.sum("group_size").alias("group_size"), F.max("best").alias("best"))
+    exact = snapshot.groups.unionByName(known).groupBy("digest").agg(F.sum("group_size").alias("group_size"), F.min("best").alias("best"))
     return exact.unionByName(incoming.where("not maybe").drop("maybe"))
 
 
@@ -130,20 +131,20 @@ def _decided(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(several, "digest", "left").select(
         "row",
         "doc_id",
-        F.when(F.col("best").isNull(), F.col("doc_id")).otherwise(-F.col("best.id")).alias("keep_id"),
+        F.when(F.col("best").isNull(), F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("row") == -F.col("best.row"), F.lit(True)).alias("kept"),
+        F.coalesce(F.col("row") == F.col("best.row"), F.lit(True)).alias("kept"),
         "text_sha256",
     )
 
 
 def find_copies(docs: DataFrame, digits: int = 64) -> DataFrame:
-    """A decision on every row of ``docs(doc_id, text)``.
+    """A decision on every row of ``docs(row, doc_id, text)``, where ``row`` is a value that no other row has.
 
     Of equal texts the row with the most characters stays, then that with the
     smallest ``doc_id`` (any before null), then the first of repeated rows: exactly one.
-    A null text is empty, and empty texts are equal. Returns ``row`` (the place
-    in the scan of ``docs``), ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+    A null text is empty, and empty texts are equal. Returns ``row``, ``doc_id``,
+    ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Half of the rows, by a hash of their id, become the snapshot against which
     the others come in. ``digits`` is how many hex digits of the SHA-256 a digest
@@ -165,4 +166,4 @@ def find_copies(docs: DataFrame, digits: int = 64) -> DataFrame:
 
 def copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision on every document: which row of its equals stays."""
-    return find_copies(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("row")
+    return find_copies(named_rows(spark.read.parquet(f"{data_dir}/documents.parquet"))).drop("row")

@@ -156,10 +156,10 @@ def learn(texts: list[str], rounds: int = ROUNDS) -> Tagger:
 
 
 def learn_from(docs: DataFrame, documents: int = LEARN_FROM) -> Tagger:
-    """The tagger of at most ``documents`` rows of ``docs(doc_id, text)`` with a digit or an ``@``, those with the smallest hash."""
+    """The tagger of at most ``documents`` rows of ``docs(doc_id, text)`` with a digit or an ``@``, those with the smallest hash; a repeated id counts once."""
     marked = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).collect()
-    chosen = docs.where(F.col("doc_id").isin([r.doc_id for r in marked])).select("doc_id", "text").collect()
-    return learn([r.text for r in sorted(chosen, key=lambda r: (r.doc_id, r.text or "")) if r.text])
+    chosen = docs.where(F.col("doc_id").isin([r.doc_id for r in marked])).groupBy("doc_id").agg(F.max("text").alias("text")).collect()
+    return learn([r.text for r in sorted(chosen) if r.text])
 
 
 SPAN = "struct<kind:string,start:long,end:long>"

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from riskloom.llm.components import connected_components
+from riskloom.llm.rows import named_rows
 from riskloom.session import stored
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
@@ -49,7 +50,7 @@ def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``row`` (the place in the scan), ``doc_id`` and ``fingerprint`` (long, the 64 bits) of every row of ``docs(doc_id, text)``."""
+    """``row``, ``doc_id`` and ``fingerprint`` (long, the 64 bits) of every row of ``docs(row, doc_id, text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,8 +59,8 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
                 found = np.array([fingerprint(x, words) for x in part.column(2).to_pylist()], np.uint64)
                 yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(found.view(np.int64))], ["row", "doc_id", "fingerprint"])
 
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(run, "row long, doc_id long, fingerprint long")
+    texts = docs.select("row", F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(run, f"row {texts.schema['row'].dataType.simpleString()}, doc_id long, fingerprint long")
 
 
 def block_masks(count: int, bits: int) -> list[int]:
@@ -162,13 +163,13 @@ def close_components(values: DataFrame, bits: int = MAX_BITS, group: int = GROUP
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
-    """``row, doc_id, fingerprint, component_id, kept`` of every row of ``docs(doc_id, text)``.
+    """``row, doc_id, fingerprint, component_id, kept`` of every row of ``docs(row, doc_id, text)``.
 
     Documents are linked if their fingerprints differ in at most ``bits`` places;
     ``component_id`` is the smallest ``doc_id`` that links reach. ``fingerprint`` has 16
     hex digits. Null texts are empty, and texts without a word have fingerprint 0.
     One row of each component is ``kept``: that with the smallest id, any before
-    null, and the first of repeated rows. ``row`` is the place in the scan of ``docs``.
+    null, and the first of repeated rows. ``row`` is a value that no other row has.
     """
     found = stored(fingerprints(docs, words), "simhash")
     components = close_components(found.select("fingerprint"), bits)
@@ -188,4 +189,4 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("row", "kept")
+    return near_duplicates(named_rows(spark.read.parquet(f"{data_dir}/documents.parquet"))).drop("row", "kept")

@@ -89,7 +89,8 @@ def held_out() -> Column:
 def sample_by_label(docs: DataFrame, labels: DataFrame, label: str, each: int) -> list[tuple[str, object]]:
     """Whole texts with their label: at most ``each`` documents of each label, those with the smallest hash of their id.
 
-    ``labels(doc_id, label)`` is read without texts; then only the chosen documents are fetched.
+    ``labels(doc_id, label)`` is read without texts; then only the chosen documents are fetched,
+    one for each id however often it is repeated.
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", label)
     chosen = {
@@ -97,5 +98,5 @@ def sample_by_label(docs: DataFrame, labels: DataFrame, label: str, each: int) -
         for (value,) in known.select(label).distinct().collect()
         for r in known.where(F.col(label) == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(each).collect()
     }
-    found = docs.where(F.col("doc_id").isin(list(chosen)) & F.col("text").isNotNull()).select("doc_id", "text").collect()
+    found = docs.where(F.col("doc_id").isin(list(chosen)) & F.col("text").isNotNull()).groupBy("doc_id").agg(F.max("text").alias("text")).collect()
     return [(r.text, chosen[r.doc_id]) for r in sorted(found)]

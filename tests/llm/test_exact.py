@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from riskloom.llm import exact, fuse
+from riskloom.llm.rows import named_rows
 
 
 def brute(rows):
@@ -29,7 +30,7 @@ def odd_rows():
 @pytest.mark.parametrize("digits", [64, 1])  # one hex digit: nearly all digests are shared by different texts
 def test_decisions_equal_brute_force(spark, documents, digits):
     rows = odd_rows()
-    got = exact.find_copies(documents([(*r, "en", True) for r in rows], ", kept boolean"), digits).collect()
+    got = exact.find_copies(named_rows(documents([(*r, "en", True) for r in rows], ", kept boolean")), digits).collect()
     expected, groups = brute(rows)
     assert sorted(((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in got), key=str) == expected
     kept = [r for r in got if r.kept]
@@ -37,7 +38,7 @@ def test_decisions_equal_brute_force(spark, documents, digits):
 
 
 def test_empty_table(spark, documents):
-    assert exact.find_copies(documents([])).count() == 0
+    assert exact.find_copies(named_rows(documents([]))).count() == 0
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 17, 3000, 100_000])
@@ -52,10 +53,10 @@ def test_filters_miss_no_key_and_let_few_others_through(n):
 
 def test_screening_keeps_every_known_digest(spark, documents, monkeypatch):
     monkeypatch.setattr(exact, "FILTER_KEYS", 50)  # several filters
-    rows = exact.numbered_texts(documents([(i, "text %d" % i) for i in range(600)]))
+    rows = exact.numbered_texts(named_rows(documents([(i, "text %d" % i) for i in range(600)])))
     snapshot = exact.take_snapshot(rows.where("doc_id < 300"))
     assert snapshot.buckets == 6
-    screened = exact.screen(exact.group_rows(rows), snapshot).select((-exact.F.col("best.id")).alias("doc_id"), "maybe").collect()
+    screened = exact.screen(exact.group_rows(rows), snapshot).select("best.doc_id", "maybe").collect()
     assert len(screened) == 600
     assert all(r.maybe for r in screened if r.doc_id < 300)
     assert sum(r.maybe for r in screened) < 330

@@ -4,6 +4,7 @@ from xxhash import xxh64_intdigest
 
 from riskloom.llm import simhash
 from riskloom.llm.components import connected_components
+from riskloom.llm.rows import named_rows
 
 
 def brute_components(values, bits):
@@ -72,7 +73,7 @@ def test_documents_with_copies_and_odd_rows(spark, documents):
     text = " ".join("w%d" % i for i in rng.integers(0, 900, 3000))
     odd = [(5, text), (3, text + " more"), (8, "something else"), (9, None), (4, " "), (None, text), (8, "something else")]
     docs = documents([(*r, "en", "x") for r in odd], ", component_id string")
-    rows = simhash.near_duplicates(docs).collect()
+    rows = simhash.near_duplicates(named_rows(docs)).collect()
     assert sorted((r.doc_id or -1, r.component_id) for r in rows) == [(-1, 3), (3, 3), (4, 4), (5, 3), (8, 8), (8, 8), (9, 4)]
     assert {r.fingerprint for r in rows if r.component_id == 4} == {"0" * 16}
-    assert simhash.near_duplicates(documents([])).count() == 0
+    assert simhash.near_duplicates(named_rows(documents([]))).count() == 0
