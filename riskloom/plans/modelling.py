@@ -23,9 +23,9 @@ from riskloom.models.learners import (
     DecisionTree,
     ExtraTrees,
     Logistic,
-    NeuralNet,
     RandomForest,
 )
+from riskloom.models.network import NeuralNet
 from riskloom.operators.folds import assign_folds
 from riskloom.plans import application as appf
 from riskloom.plans import matrix as mx

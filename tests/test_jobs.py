@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.models.crossfit import cross_fit
 from riskloom.models.boosting import MISSING_CODE, AdaBoost, BoostedTrees, BoostPreset, auc, best_round, boost, boost_stumps
 from riskloom.models.learners import Logistic
+from riskloom.models.network import NeuralNet, Ranges, log_loss, slopes
 from riskloom.models.prepare import fit_preparation
 from riskloom.operators.folds import assign_folds
 from riskloom.operators.neighbors import knn_join
@@ -189,6 +190,23 @@ def test_preparation_fits_exact_medians_and_scales(spark):
     assert ranged.fills == {"A": 4.0, "B": 6.0} and ranged.scales == {"A": (1.0, 10.0), "B": (5.0, 7.0)}
 
 
+def test_network_scales_and_slopes():
+    gap = MISSING_CODE
+    x = np.array([[1, gap, 4], [3, gap, 4], [gap, gap, gap], [8, gap, 4]], np.float32)
+    ranges = Ranges.of(x)
+    assert ranges.scaled(x)[:, 0] == pytest.approx([0, 2 / 7, 3 / 7, 1]) and not ranges.scaled(x)[:, 1:].any()
+    rng = np.random.default_rng(1)
+    layers = [(rng.normal(size=s), rng.normal(size=s[1])) for s in ((3, 4), (4, 2), (2, 1))]
+    x, y = rng.normal(size=(9, 3)), rng.integers(0, 2, 9).astype(float)
+    for (weights, constants), found in zip(layers, slopes(layers, x, y, 0.0)):
+        for values, slope in zip((weights, constants), found):
+            at = (0,) * values.ndim
+            before = log_loss(layers, x, y)
+            values[at] += 1e-6
+            assert slope[at] == pytest.approx((log_loss(layers, x, y) - before) / 1e-6, abs=1e-4)
+            values[at] -= 1e-6
+
+
 def _planted(spark, n=600, seed=7):
     rng = np.random.default_rng(seed)
     signal = rng.normal(size=n)
@@ -200,7 +218,7 @@ def _planted(spark, n=600, seed=7):
     return spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, SIGNAL double, NOISE double")
 
 
-@pytest.mark.parametrize("learner", [Logistic(iterations=30), BoostedTrees(BoostPreset(step=0.1, depth=3, patience=20)), AdaBoost(rounds=20)])
+@pytest.mark.parametrize("learner", [Logistic(iterations=30), BoostedTrees(BoostPreset(step=0.1, depth=3, patience=20)), AdaBoost(rounds=20), NeuralNet()])
 def test_models_find_a_planted_signal(spark, learner):
     df = _planted(spark)
     lab = df.where(F.col("TARGET").isNotNull()).select("SK_ID_CURR", "TARGET")
