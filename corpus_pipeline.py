@@ -17,6 +17,9 @@ from riskloom.llm import exact, language, packing, pii, simhash
 from riskloom.llm.rows import named_rows
 from riskloom.session import broadcast_if_small, stored
 
+#: Chunks of text whose token ids a worker remembers. It keeps them while it serves other stages, so they are few.
+REMEMBERED = 200_000
+
 
 def _kept(rows: DataFrame, decisions: DataFrame, name: str) -> DataFrame:
     """The documents of ``rows(row, doc)`` but for those that ``decisions(row, kept)`` lets go."""
@@ -54,7 +57,7 @@ def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece with its token ids and its place in a training sequence. The tokenizer lies in the folder TOKENIZER_DIR."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
-    return packing.pack_sequences(packing.encode_pieces(docs, tokenizer_file))
+    return packing.pack_sequences(packing.encode_pieces(docs, tokenizer_file, remembered=REMEMBERED))
 
 
 STAGES = [

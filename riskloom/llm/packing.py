@@ -29,7 +29,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 ROWS_AT_ONCE = 1000
-#: Chunks between white space whose ids a task remembers, and the longest such chunk.
+#: Chunks between white space whose ids a worker remembers, and the longest such chunk.
 REMEMBERED, REMEMBERED_CHARS = 1_000_000, 40
 STOPS = ".,;:!?%*#$&|"
 #: Words that the tokenizer gets as one text, since each call has its cost.
@@ -48,7 +48,8 @@ class ChunkEncoder:
     recur, and their ids are remembered.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
@@ -77,7 +78,7 @@ class ChunkEncoder:
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         chunks = [[x] if _SEPARATORS.search(x) else x.split() for x in texts]
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known = {}
         known = self.known
         new = {x for doc in chunks for x in doc if x not in known}
@@ -105,26 +106,29 @@ def _word_and_stops(chunk: str) -> tuple[str, str]:
     return word.lower() if word.isascii() else word, chunk[len(word) :]
 
 
-@lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> ChunkEncoder:
-    return ChunkEncoder(tokenizer_json)
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, remembered: int) -> ChunkEncoder:
+    return ChunkEncoder(tokenizer_json, remembered)
 
 
-def encode_pieces(docs: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID, remembered: int = REMEMBERED
+) -> DataFrame:
     """``doc_id, piece, start, length, ids`` for every row of ``docs(doc_id, text)``.
 
     A document's ids are its text's ids and then ``end_id``; a null text counts
     as empty and has only the latter. ``ids`` holds little-endian unsigned 32-bit
     integers. Documents longer than ``tokens`` are cut into pieces of ``tokens``
     ids, the last may be shorter; ``start`` counts the document's ids before the
-    piece. Repeated rows are encoded each; other columns are ignored.
+    piece. Repeated rows are encoded each; other columns are ignored. A worker
+    remembers the ids of about ``remembered`` chunks: fewer take less memory and more time.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = docs.sparkSession.sparkContext.broadcast(f.read())
     end, width = np.array([end_id], "<u4").tobytes(), 4 * tokens
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_json.value)
+        encode = _encoder(tokenizer_json.value, remembered)
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(at, ROWS_AT_ONCE)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Characters that are taken at once, unless a single text has more.
-CHARS_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 500_000
 
 
 @lru_cache(maxsize=1)
