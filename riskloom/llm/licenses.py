@@ -13,8 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: What every known sentence contains; texts without it need no further look.
-MARKS = r"(?i)licen[sc]e|copyright|permi(?:ssion|tted)|warrant|rights\s+reserved|liab|public\s+domain|spdx|redistribut|neither\s+the\s+name|gnu\s"
+#: All that parts words once a sentence is normalised.
+GAP = r"[^\p{L}\p{N}]+"
+
+#: What every known sentence contains, however its words are parted; texts without it need no further look.
+MARKS = "(?i)" + (
+    "licen[sc]e|copyright|permission|redistribut|spdx|warrant|rights reserved|public domain"
+    "|creative commons|cc by|neither the name|provided as is"
+).replace(" ", GAP)
 
 #: Ends of sentences: after a stop before white space, at empty lines, and at line ends before a list mark, a number or a capitalised word.
 SENTENCE_END = r"(?<=[.!?;])\s+|\n\s*\n|\n(?=\s*(?:[-*#|/]|\d+[.)]|\p{Lu}\p{Ll}))"
@@ -89,7 +95,7 @@ RULES = [
 
 def normalise(sentence: Column) -> Column:
     """Lower-case letters and digits, single blanks for all else."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(sentence), GAP, " "))
 
 
 def identify(sentence: Column) -> Column:

@@ -38,6 +38,48 @@ CASES = [
     ("word " * 100_000 + "end. All rights reserved.", ["all-rights-reserved"]),
 ]
 
+# One sentence for each identifier, made up for the test or from well-known notices.
+EXAMPLES = {
+    "spdx-mit": "SPDX-License-Identifier: MIT",
+    "spdx-apache-2.0": "SPDX-License-Identifier: Apache-2.0",
+    "spdx-bsd-3-clause": "SPDX-License-Identifier: BSD-3-Clause",
+    "spdx-bsd-2-clause": "SPDX-License-Identifier: BSD-2-Clause",
+    "spdx-gpl-3.0": "SPDX-License-Identifier: GPL-3.0",
+    "spdx-gpl-2.0": "SPDX-License-Identifier: GPL-2.0",
+    "mit-reference": "Released under the MIT License.",
+    "apache-2.0-reference": "Licensed under the Apache License, Version 2.0.",
+    "agpl-3.0-reference": "Released under the GNU Affero General Public License, version 3.",
+    "lgpl-reference": "Released under the GNU Lesser General Public License.",
+    "gpl-3.0-reference": "Released under the GNU General Public License v3.",
+    "gpl-2.0-reference": "Released under the GNU General Public License v2.",
+    "bsd-reference": "Released under the BSD-style license.",
+    "mpl-2.0-reference": "Released under the Mozilla Public License 2.0.",
+    "cc-by-nc-4.0-reference": "Released under CC BY-NC 4.0.",
+    "cc-by-sa-4.0-reference": "This dataset is released under CC BY-SA 4.0.",
+    "cc-by-4.0-reference": "The text is available under Creative Commons Attribution 4.0.",
+    "public-domain": "Released into the public-domain.",
+    "permission-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy.",
+    "permission-use-copy": "Permission to use, copy, modify, and/or distribute this software for any purpose.",
+    "notice-included": "The above copyright notice and this permission notice shall be included.",
+    "as-is-mit": 'The software is provided "as is" and the author disclaims all.',
+    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted.",
+    "bsd-source": "Redistributions of source code must retain the above copyright notice.",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice.",
+    "bsd-name": "Neither  the  name of X may be used to endorse or promote products.",
+    "bsd-as-is": 'This software is provided by the copyright holders and contributors "as is".',
+    "apache-compliance": "You may not use this file except in compliance with the License.",
+    "gpl-redistribute-3": "You can redistribute it and/or modify it under the terms of the GNU General Public License, version 3.",
+    "gpl-redistribute-2": "You can redistribute it and/or modify it under the terms of the GNU General Public License, version 2.",
+    "all-rights-reserved": "All rights-reserved.",
+    "copyright-line": "Copyright (c) 2020 A. Person",
+}
+
+
+def test_every_known_sentence_is_found(spark, documents):
+    assert list(EXAMPLES) == [name for name, _ in licenses.SENTENCES]
+    rows = licenses.scan(documents([*enumerate(EXAMPLES.values())])).collect()
+    assert [[s.identifier for s in r.sentences] for r in sorted(rows)] == [[name] for name in EXAMPLES]
+
 
 def test_licences_of_made_up_texts(spark, documents):
     docs = documents([(i, text, "en", 3) for i, (text, _) in enumerate(CASES)], ", licenses int")
