@@ -22,8 +22,27 @@ MARKS = "(?i)" + (
     "|creative commons|cc by|neither the name|provided as is"
 ).replace(" ", GAP)
 
-#: Ends of sentences: after a stop before white space, at empty lines, and at line ends before a list mark, a number or a capitalised word.
-SENTENCE_END = r"(?<=[.!?;])\s+|\n\s*\n|\n(?=\s*(?:[-*#|/]|\d+[.)]|\p{Lu}\p{Ll}))"
+#: Beginnings of known sentences, for lines of comments that don't start with a capital letter and a small one.
+_OPENING = (
+    "(?:this|the) software is provided|the above copyright notice and this|permission (?:is hereby|to use)|redistribution and use"
+    "|redistributions (?:of|in)|neither the name|you (?:may not use this file|can redistribute it)|copyright (?:c )?\\d{4}|all rights reserved|spdx"
+    "|(?:this \\w+ (?:is|are) |the \\w+ (?:is|are) )?(?:dual )?(?:licen[sc]ed|released|distributed|available|published|provided) under"
+    "|(?:this \\w+ is )?(?:released|dedicated) (?:in|into|to) the public domain"
+).replace("c )?", "c" + GAP + ")?").replace(" ", GAP)
+
+#: Capitalised words within the names of licences. A line that starts with one goes on with the sentence before.
+_NAMES = r"(?:General|Lesser|Affero|Public|Licen[sc]e|Free|Software|Foundation|Version|Mozilla|Creative|Commons|Attribution|Non|Share)"
+
+#: Ends of sentences: after a stop before white space, at lines without letters and digits, and at line ends before a list
+#: mark, a number, a capitalised word or, after a comment mark, the beginning of a known sentence. Comment marks don't end one.
+SENTENCE_END = "|".join([
+    r"(?<=[.!?;])(?<!(?m:^)[ \t]{0,9}[;!]{1,9})\s++(?![^\p{L}\p{N}]*+(?i:either|version|nor)\b)",
+    r"\n[^\p{L}\p{N}]*\n",
+    r"(?<=(?i:reserved))[ \t\r]*+\n",
+    r"\n(?=\s*+(?:\||-(?!-)))",
+    r"\n(?=[\s*#/;%!-]*+(?:\d++[.)](?!\d)|(?!" + _NAMES + r"\b)\p{Lu}\p{Ll}))",
+    r"\n(?=\s*+[*#/;%!-][\s*#/;%!-]*+(?i:" + _OPENING + "))",
+])
 
 _GRANT = r"^(?:this \w+ (?:is|are) |the \w+ (?:is|are) )?(?:dual )?(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?"
 
@@ -57,8 +76,8 @@ SENTENCES = [
     ("bsd-name", r"^(?:\d |\w )?neither the name of .*\bmay be used to endorse or promote\b"),
     ("bsd-as-is", r"^this software is provided by the copyright holders and contributors as is\b"),
     ("apache-compliance", r"^you may not use this file except in compliance with the licen[sc]e\b"),
-    ("gpl-redistribute-3", r"^(?:this program is free software )?you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e\b.*\bversion 3\b"),
-    ("gpl-redistribute-2", r"^(?:this program is free software )?you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e\b.*\bversion 2\b"),
+    ("gpl-redistribute-3", r"^(?:this program is free software )?you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e\b(?:(?! version ).)* version 3\b"),
+    ("gpl-redistribute-2", r"^(?:this program is free software )?you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e\b(?:(?! version ).)* version 2\b"),
     ("all-rights-reserved", r"^(?:copyright .*)?all rights reserved$"),
     ("copyright-line", r"^(?:c )?copyright (?:c )?\d{4}\b"),
 ]

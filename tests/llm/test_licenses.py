@@ -74,6 +74,55 @@ EXAMPLES = {
     "copyright-line": "Copyright (c) 2020 A. Person",
 }
 
+GPL = """This program is free software%s you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation%s either version %d of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+GPL_2, GPL_3 = GPL % (";", ";", 2), GPL % (":", ",", 3)
+GPL_2_OTHER_LINES = """This program is free software; you can redistribute it and/or modify it
+under the terms of the GNU General Public License as published by the Free
+Software Foundation; either version 2 of the License, or (at your option)
+any later version."""
+BSD_3 = """Copyright (c) 2020, A. Person
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of Example Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+NOTICES = [
+    (GPL_2, ["GPL-2.0"]), (GPL_2_OTHER_LINES, ["GPL-2.0"]), (GPL_3, ["GPL-3.0"]), (BSD_3, ["BSD-3-Clause", "all-rights-reserved"]),
+    (MIT, ["MIT"]), (BSD, ["BSD-2-Clause"]),
+    ("all rights reserved\nsome words\nReleased under the MIT license", ["all-rights-reserved", "MIT"]),
+]
+
+
+def test_notices_are_found_plain_and_in_comments(spark, documents):
+    marks = ["", " * ", "# ", "// ", "-- ", ";; "]
+    texts = [(mark, text, found) for mark in marks for text, found in NOTICES]
+    docs = documents([(i, "\n".join(mark + line for line in text.split("\n"))) for i, (mark, text, _) in enumerate(texts)])
+    rows = sorted(licenses.scan(docs).collect())
+    wrong = [(mark, text[:40], r.licenses, found) for (mark, text, found), r in zip(texts, rows) if sorted(r.licenses) != sorted(found)]
+    assert not wrong
+    lines = documents([(1, "* some words\n* licensed under the MIT license"), (2, "This text is not\nlicensed under the MIT license")])
+    assert [r.licenses for r in sorted(licenses.scan(lines).collect())] == [["MIT"], []]
+
 
 def test_every_known_sentence_is_found(spark, documents):
     assert list(EXAMPLES) == [name for name, _ in licenses.SENTENCES]
