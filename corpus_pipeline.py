@@ -28,10 +28,14 @@ def _kept(rows: DataFrame, decisions: DataFrame, name: str) -> DataFrame:
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told, with that as ``lang``; texts that are null or have no letter go."""
-    rows = docs.select(F.struct("*").alias("doc"), "text")
-    found = language.identify_languages(rows, language.learn_from(docs), "doc").where(F.col("lang_pred") != language.UNKNOWN)
-    return found.select(*(F.col("lang_pred").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns))
+    """Documents with the language found in their text as ``lang``; texts that are null or have no letter go.
+
+    Where no word is in a script that was learned, as in a table without any known language, ``lang`` stays as it was.
+    """
+    rows = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct("*").alias("doc"), "text")
+    found = language.identify_languages(rows, language.learn_from(docs), "doc")
+    lang = F.when(F.col("score") > 0, F.col("lang_pred")).otherwise(F.col("doc.lang"))
+    return found.select(*((lang if c == "lang" else F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

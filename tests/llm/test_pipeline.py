@@ -1,7 +1,9 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskloom.llm import packing
+from riskloom.llm.words import held_out
 
 
 def made_up_rows():
@@ -28,6 +30,16 @@ def test_each_stage_takes_effect(spark, documents, tmp_path):
     assert all(r.spans == "x" and r.lang == "en" and r.n_chars == len(r.text) for r in docs.collect())
 
 
+def test_documents_stay_where_no_language_is_known(spark, documents):
+    # Texts made up for the test.
+    texts = ["the old town", "die alte stadt", "ἀρχή λόγος", None, "12 34", ""]
+    unlabelled = documents([(i, t) for i, t in enumerate(texts)]).withColumn("lang", F.lit(None).cast("string"))
+    rows = corpus_pipeline.identified(spark, unlabelled, "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in rows) == [(i, t, None) for i, t in enumerate(texts[:3])]
+    only_held_out = documents([(i, "the old town") for i in range(40)]).withColumn("lang", F.when(held_out(), "en"))
+    assert sorted(r.doc_id for r in corpus_pipeline.identified(spark, only_held_out, "").collect()) == [*range(40)]
+
+
 def test_whole_run_packs_every_kept_document(spark, documents, tmp_path):
     documents(made_up_rows()).write.parquet(str(tmp_path / "documents.parquet"))
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
