@@ -1,0 +1,174 @@
+"""Boosted trees that all executors grow together, on every row.
+
+Rows are stored once as blocks of histogram cells. For each step of a tree, the
+tasks sum gradients per node, feature and cell, the sums are added up in a shuffle,
+and only the best splits come to the driver. Running scores stay with the executors.
+"""
+
+from __future__ import annotations
+
+import heapq
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.models.boosting import BINS, KEY, BoostPreset, Histograms, Tree, best_split, matrix_of, samples_by_fit, shrunk
+from riskloom.session import shared_dir, stored
+
+FEATURES_AT_ONCE = 32  # whose sums of one node are added up together
+CUT_LINEAGE = 10  # rounds after which the running scores are checkpointed
+
+
+def cell_edges(df: DataFrame, sample_rows: int) -> list[np.ndarray]:
+    """Borders of the histogram cells of each feature, from quantiles of about ``sample_rows`` rows."""
+    def cut(table: pa.Table) -> pa.Table:
+        return pa.table({"EDGES": pa.array([[e.tolist() for e in Histograms(matrix_of(table["_x"])).edges]], pa.list_(pa.list_(pa.float32())))})
+
+    found = samples_by_fit([(df, None)], sample_rows).applyInArrow(cut, "EDGES array<array<float>>").first()
+    return [np.asarray(e, dtype=np.float32) for e in found["EDGES"]]
+
+
+def as_blocks(df: DataFrame, edges: list[np.ndarray]) -> DataFrame:
+    """Every row's histogram cells and label, many rows to a block."""
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                x = matrix_of(batch.column(2))
+                cells = np.stack([np.searchsorted(e, x[:, j]) for j, e in enumerate(edges)], axis=1).astype(np.uint8)
+                y = batch.column(1).to_numpy(zero_copy_only=False).astype(np.uint8)
+                yield pa.RecordBatch.from_pydict({"BLOCK": [abs(batch.column(0)[0].as_py() or 0)], "CELLS": [cells.tobytes()], "Y": [y.tobytes()]})
+
+    rows = df.select(F.col(KEY).cast("long"), "label", vector_to_array("features", "float32"))
+    return rows.mapInArrow(run, "BLOCK long, CELLS binary, Y binary")
+
+
+def opened(block, width: int) -> tuple[Histograms, np.ndarray]:
+    cells = np.frombuffer(block["CELLS"], np.uint8).reshape(-1, width)
+    return Histograms.of_cells(cells), np.frombuffer(block["Y"], np.uint8)
+
+
+def members(data: Histograms, node: int, splits: dict, known: dict) -> np.ndarray:
+    """Rows in a node; the root is 1, and below and above node n are 2n and 2n + 1."""
+    if node not in known:
+        up = node // 2
+        rows = members(data, up, splits, known)
+        is_below = data.is_below(rows, *splits[up][1:3])
+        known[2 * up], known[2 * up + 1] = rows[is_below], rows[~is_below]
+    return known[node]
+
+
+def chosen(splits: dict, leaves: int) -> list[int]:
+    """The nodes to split, largest gain first, until there are ``leaves`` leaves."""
+    waiting, out = [(-splits[1][0], 1)] if 1 in splits else [], []
+    while waiting and len(out) < leaves - 1:
+        node = heapq.heappop(waiting)[1]
+        out.append(node)
+        for child in (2 * node, 2 * node + 1):
+            if child in splits:
+                heapq.heappush(waiting, (-splits[child][0], child))
+    return out
+
+
+def find_splits(state, nodes: list[int], splits: dict, usable: np.ndarray, r: int, p: BoostPreset) -> dict:
+    """For each node (gain, feature, last cell below, sums below, sums of the node) of its best split, over all rows."""
+    width = len(usable)
+    starts = range(0, width, FEATURES_AT_ONCE)
+
+    def sums(blocks):
+        total = {}
+        for block, margin in blocks:
+            data, y = opened(block, width)
+            prob = 1 / (1 + np.exp(-margin))
+            drawn = np.random.default_rng([p.seed, r, block["BLOCK"]]).random(len(y)) < p.row_sample
+            known = {1: np.flatnonzero(drawn)}
+            for node in nodes:
+                part = data.sums(members(data, node, splits, known), prob - y, prob * (1 - prob))
+                total[node] = total[node] + part if node in total else part
+        for node, values in total.items():
+            for a in starts:
+                yield (node, a), values[:, a : a + FEATURES_AT_ONCE]
+
+    def best(item):
+        (node, a), values = item
+        gain, feature, cell = best_split(values, usable[a : a + FEATURES_AT_ONCE], p)
+        below = values[:, feature, : cell + 1].sum(axis=1)
+        return node, (gain, a + feature, cell, below.tolist(), values[:, 0].sum(axis=1).tolist())
+
+    found = {}
+    for node, split in state.mapPartitions(sums).reduceByKey(np.add).map(best).collect():
+        if node not in found or (split[0], -split[1]) > (found[node][0], -found[node][1]):
+            found[node] = split
+    return found
+
+
+def grow_together(state, edges: list[np.ndarray], usable: np.ndarray, r: int, p: BoostPreset) -> tuple[Tree, dict, dict]:
+    """One tree, the splits it is made of, and the value of each of its leaves."""
+    splits, asked, ask, total = {}, set(), [1], None
+    while ask:
+        found = find_splits(state, ask, splits, usable, r, p)
+        total = total or found[1][4]
+        splits |= {node: s for node, s in found.items() if s[0] > 1e-9}
+        asked |= set(ask)
+        ask = [c for n in chosen(splits, p.leaves) for c in (2 * n, 2 * n + 1) if c not in asked and c.bit_length() <= p.depth]
+    kept = {n: splits[n] for n in chosen(splits, p.leaves)}
+    tree, leaves = Tree(), {}
+
+    def add(node: int, sums) -> int:
+        value = float(-p.step * shrunk(sums[0], p.l1) / max(sums[1] + p.l2, 1e-12))
+        at = tree.leaf(value)
+        if node in kept:
+            gain, feature, cell, below, whole = kept[node]
+            sides = add(2 * node, below), add(2 * node + 1, [w - b for w, b in zip(whole, below)])
+            tree.split(at, feature, edges[feature][cell], *sides, gain)
+        else:
+            leaves[node] = value
+        return at
+
+    add(1, total)
+    return tree, kept, leaves
+
+
+def boost_together(df: DataFrame, p: BoostPreset, sample_rows: int) -> list[Tree]:
+    """``p.rounds`` trees, after one with the log-odds, from every row of ``df(SK_ID_CURR, label, features)``.
+
+    Only the borders of the histogram cells come from a sample.
+    """
+    shared_dir(df.sparkSession)
+    edges = cell_edges(df, sample_rows)
+    width = len(edges)
+    n, positive = df.agg(F.count("label"), F.sum("label")).first()
+    rate = (positive + 0.5) / (n + 1)
+    prior = Tree()
+    prior.leaf(math.log(rate / (1 - rate)))
+    trees, start = [prior], prior.value[0]
+    blocks = stored(as_blocks(df, edges), "boosting_blocks").rdd
+    state = blocks.map(lambda b: (b, np.full(len(b["Y"]), start)))
+    margins = state.values().persist(StorageLevel.MEMORY_AND_DISK)
+    rng = np.random.default_rng(p.seed)
+    for r in range(1, p.rounds + 1):
+        usable = np.zeros(width, dtype=bool)
+        usable[rng.permutation(width)[: max(1, round(width * p.col_sample))]] = True
+        state = blocks.zip(margins)
+        tree, splits, leaves = grow_together(state, edges, usable, r, p)
+        trees.append(tree)
+
+        def moved(pair, splits=splits, leaves=leaves):
+            block, margin = pair
+            data, _ = opened(block, width)
+            known, margin = {1: np.arange(len(margin))}, margin.copy()
+            for node, value in leaves.items():
+                margin[members(data, node, splits, known)] += value
+            return margin
+
+        before, margins = margins, state.map(moved).persist(StorageLevel.MEMORY_AND_DISK)
+        if r % CUT_LINEAGE == 0:
+            margins.checkpoint()
+        margins.count()
+        before.unpersist()
+    margins.unpersist()
+    return trees

@@ -249,3 +249,18 @@ def test_blends_match_on_key_and_rescale(spark):
     assert ens[1] == pytest.approx((0.65 * 0.4 + 0.30 * 0.1 + 0.05 * 0.3 + 0.05 * 0.7) / 1.05)
     assert ens[2] is None
     assert not math.isnan(ens[1])
+
+
+def test_final_boosting_fit_takes_every_row(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 8, (1500, 40)).astype(np.float32)
+    y = (x[:, 0] + x[:, 35] + rng.normal(0, 2, 1500) > 9).astype(float)
+    df = spark.createDataFrame([(i, float(t), r.tolist()) for i, (r, t) in enumerate(zip(x, y))], "SK_ID_CURR long, label double, f array<double>")
+    df = df.select("SK_ID_CURR", "label", array_to_vector("f").alias("features"))
+    preset = BoostPreset(step=0.3, depth=4, leaves=7, min_rows=20, l2=1.0, rounds=11)
+    model = BoostedTrees(preset, fit_rows=400).fit_all([(df, None)])[0]
+    whole = [t for _, _, t in boost(x, y, x[:0], y[:0], preset)]
+    assert len(model.trees) == len(whole) == 12
+    assert np.allclose(sum(t.predict(x) for t in model.trees), sum(t.predict(x) for t in whole))
