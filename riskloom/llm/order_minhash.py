@@ -11,10 +11,12 @@ range and goes round. One sort of a text's hashes serves all of them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,12 +72,13 @@ def in_ranges(docs: DataFrame, ranges: int) -> DataFrame:
     """``docs`` sorted by ``doc_id`` within ranges of ids, each range followed by the first row of the next.
 
     Rows that only follow have ``after`` true; the last range is followed by the
-    first row of all. Null ids come first. Ranges have equal widths, so a task
-    sorts and streams more rows where ids are crowded.
+    first row of all. Null ids come first. Borders are quantiles of the ids, so that
+    every range holds about as many rows, however far apart the ids are.
     """
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    width = ((high or 0) - (low or 0)) // ranges + 1
-    rows = docs.withColumn("range", F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / width), F.lit(-1)).cast("long"))
+    borders = docs.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.25 / ranges)
+    splits = [-math.inf, *sorted(set(borders or [0.0])), math.inf]
+    dealer = Bucketizer(splits=splits, inputCol="doc_id", outputCol="range", handleInvalid="keep")
+    rows = dealer.transform(docs).withColumn("range", F.when(F.col("doc_id").isNull(), -1).otherwise(F.col("range")).cast("long"))
     firsts = sorted(rows.groupBy("range").agg(F.min("doc_id")).collect())  # no more than ``ranges`` and one
     before = [(r[0], r[1], firsts[i - 1][0]) for i, r in enumerate(firsts)]
     place = docs.sparkSession.createDataFrame(before, "range long, first long, before long")

@@ -43,3 +43,9 @@ def test_digest_of_the_edited_text(spark, documents, tmp_path):
     rows = {r.doc_id: r for r in omh.document_fingerprints(spark, str(tmp_path)).collect()}
     assert rows[1].edited_sha256 == hashlib.sha256(b"abcx").hexdigest()
     assert rows[2].edited_sha256 == hashlib.sha256(b"x").hexdigest() and rows[2].near_edited == 1
+
+
+def test_a_far_off_id_leaves_ranges_even(spark, documents):
+    docs = documents([(i, "x") for i in [*range(1000), 10**15]]).select("doc_id", "text")
+    rows = omh.in_ranges(docs, 10).where("not after").groupBy("range").count().collect()
+    assert sum(r["count"] for r in rows) == 1001 and max(r["count"] for r in rows) < 200
