@@ -37,6 +37,7 @@ UNKNOWN = "und"
 HEAVY = 2000
 #: Bits of the map of frequent phrases.
 BITS = 1 << 26
+_STRIPE = ["lang", "prefix", "part", "total", "following", "counts"]
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)]
 
 #: What each byte is: part of a word, blank, or the end of a piece.
@@ -108,13 +109,24 @@ def stripes_in(batch: pa.RecordBatch, length: int, frequent: np.ndarray, heavy:
             langs.dictionary.take(pa.array(lang[at[first]])),
             pc.binary_join_element_wise(*text, " ") if text else pa.array([""] * len(stripe), pa.string()),
             pa.array(part[first]),
-            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), following),
-            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(counts.astype(np.int64))),
+            *_packed(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), following), counts),
         ],
         ["lang", "prefix", "part", "following", "counts"],
     )
 
 
+def _packed(following: pa.ListArray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The words of each stripe joined by blanks, and their counts as little-endian 64-bit integers: less to shuffle than arrays."""
+    ends = pa.py_buffer(8 * np.asarray(following.offsets).astype(np.int32))
+    return pc.binary_join(following, " "), pa.Array.from_buffers(pa.binary(), len(following), [None, ends, pa.py_buffer(counts.astype("<i8"))])
+
+
+def _unpacked(words: pa.Array, counts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+    _, ends, data = counts.buffers()
+    ends = np.frombuffer(ends, np.int32)[counts.offset : counts.offset + len(counts) + 1]
+    return pc.split_pattern(words, " "), np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].view("<i8")
+
+
 def merged(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """One stripe for each run of rows with the same first three columns; all rows of a stripe follow each other.
 
@@ -133,26 +145,30 @@ def merged(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
 
 def _frequent(columns: list[pa.Array], least: int) -> pa.RecordBatch:
     *keys, following, counts = columns
-    sizes, each = following.value_lengths().to_numpy(), counts.flatten().to_numpy()
+    if not len(following):
+        return pa.RecordBatch.from_arrays([*keys, pa.array([], pa.int64()), pa.array([], pa.list_(pa.string())), pa.array([], pa.list_(pa.int64()))], _STRIPE)
+    following, each = _unpacked(following, counts)
+    sizes = following.value_lengths().to_numpy()
     kept, ends = each >= least, np.concatenate([[0], np.cumsum(sizes)])
     total = np.diff(np.concatenate([[0], np.cumsum(each)])[ends])
     ends = pa.array(np.concatenate([[0], np.cumsum(kept)])[ends], pa.int32())
-    lists = [pa.ListArray.from_arrays(ends, c.flatten().filter(pa.array(kept))) for c in (following, counts)]
-    return pa.RecordBatch.from_arrays([*keys, pa.array(total), *lists], ["lang", "prefix", "part", "total", "following", "counts"])
+    lists = [pa.ListArray.from_arrays(ends, c.filter(pa.array(kept))) for c in (following.flatten(), pa.array(each))]
+    return pa.RecordBatch.from_arrays([*keys, pa.array(total), *lists], _STRIPE)
 
 
 def _merge(columns: list[pa.Array]) -> list[pa.Array]:
     *keys, following, counts = columns
+    following, counts = _unpacked(following, counts)
     changes = [pc.not_equal(c.slice(1), c.slice(0, len(c) - 1)).to_numpy(zero_copy_only=False) for c in keys]
     fresh = np.concatenate([[True], np.logical_or.reduce(changes)])
     group = np.repeat(np.cumsum(fresh) - 1, following.value_lengths().to_numpy())
     words = following.flatten().dictionary_encode()
     entries, at = np.unique(group << 32 | words.indices.to_numpy(), return_inverse=True)
     sums = np.zeros(len(entries), np.int64)
-    np.add.at(sums, at, counts.flatten().to_numpy())
+    np.add.at(sums, at, counts)
     ends = pa.array(np.searchsorted(entries >> 32, np.arange(fresh.sum() + 1)), pa.int32())
-    lists = [pa.ListArray.from_arrays(ends, c) for c in (words.dictionary.take(pa.array(entries & 0xFFFFFFFF)), pa.array(sums))]
-    return [*(c.take(pa.array(np.flatnonzero(fresh))) for c in keys), *lists]
+    whole = pa.ListArray.from_arrays(ends, words.dictionary.take(pa.array(entries & 0xFFFFFFFF)))
+    return [*(c.take(pa.array(np.flatnonzero(fresh))) for c in keys), *_packed(whole, sums)]
 
 
 def merged_stripes(texts: DataFrame, length: int, least: int, frequent: np.ndarray, heavy: np.ndarray) -> DataFrame:
@@ -164,9 +180,10 @@ def merged_stripes(texts: DataFrame, length: int, least: int, frequent: np.ndarr
         for batch in bounded(batches, 1):
             yield stripes_in(batch, length, *sent.value, parts)
 
-    key, lists = ("lang", "prefix", "part"), "following array<string>, counts array<long>"
-    stripes = texts.mapInArrow(run, f"lang string, prefix string, part long, {lists}").repartition(*key).sortWithinPartitions(*key)
-    return stripes.mapInArrow(lambda batches: merged(batches, least), f"lang string, prefix string, part long, total long, {lists}")
+    key = ("lang", "prefix", "part")
+    stripes = texts.mapInArrow(run, "lang string, prefix string, part long, following string, counts binary").repartition(*key).sortWithinPartitions(*key)
+    kind = "lang string, prefix string, part long, total long, following array<string>, counts array<long>"
+    return stripes.mapInArrow(lambda batches: merged(batches, least), kind)
 
 
 def _known(phrases: DataFrame, heavy_from: int) -> tuple[np.ndarray, np.ndarray]:
