@@ -31,6 +31,9 @@ ROWS_AT_ONCE = 1000
 #: No match of SPLIT_PATTERN runs across these places, whatever stands around them.
 _SAFE_CUT = regex.compile(r"(?<=\S)(?=\s)|(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})")
 
+#: White space too long for the split pattern, which would need a stack as deep.
+_BLANKS = regex.compile(r"\s{10000,}+")
+
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
     """Token bytes and rank of each line of a rank file."""
@@ -63,6 +66,34 @@ def safe_pieces(text: str, size: int = LONG_TEXT) -> Iterator[str]:
     yield text[start:]
 
 
+def long_blanks(text: str) -> Iterator[tuple[str, bool]]:
+    """``text`` in pieces that are encoded alike alone and in place, and whether a piece is a single match of white space.
+
+    The split pattern can't match very long white space. Its last character may
+    belong to the next word, so it stays out of the match unless the text ends there.
+    """
+    start = 0
+    for run in _BLANKS.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        yield text[start : run.start()], False
+        yield text[run.start() : end], True
+        start = end
+    yield text[start:], False
+
+
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text of any length."""
+    if len(text) <= LONG_TEXT:
+        return encoding.encode_ordinary(text)
+    ids = []
+    for part, blank in long_blanks(text):
+        if blank:
+            ids += encoding._encode_single_piece(part)
+        else:
+            ids += (i for piece in safe_pieces(part) for i in encoding.encode_ordinary(piece))
+    return ids
+
+
 def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every row of ``docs(doc_id, text)``.
 
@@ -73,14 +104,11 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks.value).encode_ordinary
+        encoding = _encoding(ranks.value)
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(at, ROWS_AT_ONCE)
-                found = [
-                    np.array([i for piece in safe_pieces(text) for i in encode(piece)] if len(text) > LONG_TEXT else encode(text), np.int32)
-                    for text in batch.column(1).to_pylist()
-                ]
+                found = [np.array(encode_text(encoding, text), np.int32) for text in batch.column(1).to_pylist()]
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
                 yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])

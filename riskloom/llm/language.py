@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.llm.words import Words, find_words, held_out, sample_by_label, slices, steps
 
@@ -132,8 +133,8 @@ def identify_languages(docs: DataFrame, model: Model, keep: str = "doc_id") -> D
                 yield pa.RecordBatch.from_arrays(columns, [keep, "lang_pred", "score", "spans"])
 
     texts = docs.select(keep, F.coalesce("text", F.lit("")).alias("_text"))
-    kept = texts.schema[keep].dataType.simpleString()
-    return texts.mapInArrow(run, f"`{keep}` {kept}, lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>")
+    found = StructType.fromDDL("lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>")
+    return texts.mapInArrow(run, StructType([texts.schema[keep], *found]))
 
 
 def learn_from(docs: DataFrame, each: int = LEARN_FROM) -> Model:

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.llm.bilstm import Tagger, classes
 
@@ -44,6 +45,11 @@ def luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def _at_most_255(digits: str) -> bool:
+    digits = digits.lstrip("0") or "0"
+    return len(digits) < 4 and int(digits) < 256
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Around each ``@`` in turn, so that long texts take no longer than they must."""
     free, at = 0, text.find("@")
@@ -63,7 +69,7 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
     if not _MARK.search(text):
         return []
     found = [("email", *x) for x in _emails(text)]
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_at_most_255(p) for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])
         if 16 <= len(digits) <= 19 and luhn(digits):
@@ -183,8 +189,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
                 more = [pa.array([[dict(zip(names, s)) for s in spans] for spans in rows], kind) for rows in found]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, "strict_spans", "spans"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields}, strict_spans array<{SPAN}>, spans array<{SPAN}>")
+    spans = StructType.fromDDL(f"strict_spans array<{SPAN}>, spans array<{SPAN}>")
+    return docs.mapInArrow(run, StructType([*docs.schema, *spans]))
 
 
 def redact(found: DataFrame) -> DataFrame:

@@ -50,3 +50,15 @@ def test_round_trip_digests(spark, documents, tokenizer_dir, tmp_path):
 def test_empty_table(spark, documents, tokenizer_dir):
     path = os.path.join(tokenizer_dir, bpe.RANK_FILE)
     assert bpe.decode_ids(bpe.encode_texts(documents([]), path), path).count() == 0
+
+
+def test_very_long_white_space(tokenizer_dir):
+    """Up to some length the plain encoder can do it too; far beyond, the ids still give the text back."""
+    plain = plain_encoding(tokenizer_dir)
+    for before, after in (("", ""), ("a", ""), ("", "b"), ("a.", "\u00e9"), ("a ", "!"), ("x", "9 y")):
+        for blank in (" ", "\n", " \t", "\u3000", " \n"):
+            text = before + blank * 40_000 + after + " more" * 9 + blank * 9000 + blank * 20_000
+            assert bpe.encode_text(plain, text) == plain.encode_ordinary(text)
+    text = "one" + " " * 2_000_000 + "two" + "\n" * 1_500_000
+    assert plain.decode(bpe.encode_text(plain, text)) == text
+    assert bpe.encode_text(plain, " " * 2_000_000 + "two")[-1:] == plain.encode_ordinary(" two")

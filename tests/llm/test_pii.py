@@ -100,3 +100,10 @@ def test_counts_and_digest_of_strict_spans(spark, tmp_path):
     assert got[1].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
     assert set(spans.split(",")) <= set(got[1].spans.split(","))
     assert got[2][1:] == got[3][1:] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+
+
+def test_very_long_numbers():
+    # Made up for the test.
+    text = "0" * 5000 + ".1.1.1 and " + "9" * 5000 + ".1.1.1 and 000.0.0.255"
+    found = [(kind, text[a:b]) for kind, a, b in pii.strict_spans(text) if kind == "ip"]
+    assert found == [("ip", "0" * 5000 + ".1.1.1"), ("ip", "000.0.0.255")]

@@ -17,13 +17,13 @@ def made_up_rows():
 
 def test_each_stage_takes_effect(spark, documents, tmp_path):
     rows = made_up_rows()
-    documents([(*r, "en", "x") for r in rows], ", spans string").repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
+    documents([(*r, "en", "x", i) for i, r in enumerate(rows)], ", spans string, `a.b` int").repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
     docs, left = spark.read.parquet(str(tmp_path / "documents.parquet")), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         left[name] = sorted(r.doc_id for r in docs.collect())
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "spans"]
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "spans", "a.b"]
     assert left["language"] == sorted([*range(12), 5, 20, 21, 24])
     assert left["exact_copies"] == [*range(12), 21, 24]
     assert left["near_copies"] == left["personal_data"] == [*range(12)]
