@@ -39,27 +39,30 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose texts are equal but for white space."""
+    """One document of each group whose texts are equal but for white space; null and empty texts are one such group."""
     rows = named_rows(docs)
     return _kept(rows, exact.find_copies(rows), "copies")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id."""
+    """One document of each group of near duplicates, that with the smallest id. Texts without words are near duplicates of each other."""
     rows = named_rows(docs)
     return _kept(rows, simhash.near_duplicates(rows), "near_copies")
 
 
 def redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind; ``n_chars`` follows the text."""
-    others = F.struct(*(c for c in docs.columns if c != "text")).alias("doc")
+    """All documents, with personal data replaced by its kind; ``n_chars`` follows the text. A null text stays null, and so does its length."""
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("doc")
     found = pii.redact(pii.find_personal_data(docs.select(others, "text"), pii.learn_from(docs)))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
     return found.select(*(new[c] if c in new else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece with its token ids and its place in a training sequence. The tokenizer lies in the folder TOKENIZER_DIR."""
+    """Every piece with its token ids and its place in a training sequence. The tokenizer lies in the folder TOKENIZER_DIR.
+
+    A null text counts as empty and has only the id that ends a document.
+    """
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     return packing.pack_sequences(packing.encode_pieces(docs, tokenizer_file, remembered=REMEMBERED))
 
