@@ -78,17 +78,25 @@ def unique_clean_names(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- matrices
 
 
-def basic_matrix(tables: dict[str, DataFrame]) -> DataFrame:
-    app = appf.clean_days_employed(tables["application"])
-    base = app.select(*app.columns, *appf.basic_columns(app))
-    rollups = [
+def basic_applicants(application: DataFrame) -> DataFrame:
+    """Applicant columns of the basic recipe, each from the applicant's own row."""
+    app = appf.clean_days_employed(application)
+    return app.select(*app.columns, *appf.basic_columns(app))
+
+
+def basic_history(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """The basic recipe's five history rollups."""
+    return [
         bureau.basic_rollup(tables["bureau"]),
         previous.basic_rollup(tables["previous_application"]),
         installments.basic_rollup(tables["installments_payments"]),
         cards.basic_rollup(tables["credit_card_balance"]),
         pos.basic_rollup(tables["pos_cash_balance"]),
     ]
-    return label_encoded(enrich(base, rollups), fit_on=app)
+
+
+def basic_matrix(tables: dict[str, DataFrame]) -> DataFrame:
+    return label_encoded(enrich(basic_applicants(tables["application"]), basic_history(tables)), fit_on=tables["application"])
 
 
 def advanced_matrix(tables: dict[str, DataFrame], history: bool = True) -> DataFrame:

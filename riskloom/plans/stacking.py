@@ -21,6 +21,8 @@ from riskloom.sources.outputs import load_predictions, write_predictions
 KEY, LABEL = "SK_ID_CURR", "TARGET"
 #: Scores are kept this far from 0 and 1, where their log-odds end.
 MARGIN = 1e-6
+#: Inverse strength of the penalty. Scores of good models are much alike, and a strong penalty keeps their weights so.
+STRENGTH = 0.01
 
 
 def level_one(scores: DataFrame, app: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def stack(scores: DataFrame, app: DataFrame, k: int = 5, seed: int = 42):
     """Cross-fit a logistic regression on all models' scores over ``k`` stratified folds."""
     matrix = level_one(scores, app)
     labelled = matrix.where(F.col(LABEL).isNotNull()).select(KEY, LABEL)
-    return cross_fit(matrix, Logistic(C=1.0), assign_folds(labelled, KEY, k, seed, stratify=LABEL))
+    return cross_fit(matrix, Logistic(C=STRENGTH), assign_folds(labelled, KEY, k, seed, stratify=LABEL))
 
 
 def stack_predictions(spark: SparkSession, files: Mapping[str, str], app: DataFrame) -> DataFrame:

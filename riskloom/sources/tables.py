@@ -139,6 +139,16 @@ def read_table(
     return df
 
 
+def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
+    """The records of a stored table as a stream, oldest file first. ``path`` is a folder of Parquet files or a single one."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false")
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory():
+        return reader.parquet(path)
+    folder, _, file = path.rpartition("/")
+    return reader.option("pathGlobFilter", file).parquet(folder)
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
     """Read a headered CSV file; empty cells are missing. Declared schema if known."""
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE")

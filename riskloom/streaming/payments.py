@@ -20,28 +20,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.arith import positive_part
 from riskloom.session import job_dir
-from riskloom.sources.tables import SCHEMAS, table_path
+from riskloom.sources.tables import stream_table, table_path
 
 KEY = "SK_ID_CURR"
+#: Files read in one micro-batch, each of which writes a result folder.
+FILES_AT_ONCE = 1000
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    at = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
-
-
-def instalment_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def instalment_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_AT_ONCE) -> DataFrame:
     """Stream of instalment records from ``source``, a folder of Parquet files or a single one, oldest file first."""
-    reader = (
-        spark.readStream.schema(SCHEMAS["installments_payments"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-    )
-    if _is_folder(spark, source):
-        return reader.parquet(source)
-    folder, _, name = source.rpartition("/")
-    return reader.option("pathGlobFilter", name).parquet(folder)
+    return stream_table(spark, source, "installments_payments", files_per_batch)
 
 
 def deduplicated(stream: DataFrame) -> DataFrame:
@@ -111,13 +100,13 @@ def start(updates: DataFrame, sink: str, checkpoint: str, available_now: bool =
     return writer.start()
 
 
-def run_lateness(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def run_lateness(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = FILES_AT_ONCE) -> None:
     """Process every file now under ``source`` and stop (resumable from ``checkpoint``)."""
     q = start(lateness_updates(instalment_stream(spark, source, files_per_batch)), sink, checkpoint)
     q.awaitTermination()
 
 
-def run_daily_totals(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def run_daily_totals(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = FILES_AT_ONCE) -> None:
     q = start(daily_updates(instalment_stream(spark, source, files_per_batch)), sink, checkpoint)
     q.awaitTermination()
 

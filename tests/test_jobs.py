@@ -86,8 +86,8 @@ def _write_arrivals(spark, arrivals):
 def test_streams_equal_one_batch_pass(spark):
     rows, arrivals = _instalment_rows()
     root = _write_arrivals(spark, arrivals)
-    payments.run_lateness(spark, f"{root}/in", f"{root}/late", f"{root}/ck1")
-    payments.run_daily_totals(spark, f"{root}/in", f"{root}/daily", f"{root}/ck2")
+    payments.run_lateness(spark, f"{root}/in", f"{root}/late", f"{root}/ck1", files_per_batch=1)
+    payments.run_daily_totals(spark, f"{root}/in", f"{root}/daily", f"{root}/ck2", files_per_batch=1)
     whole = spark.createDataFrame(rows, SCHEMAS["installments_payments"])
     got = sorted(map(tuple, payments.lateness_table(spark, f"{root}/late").collect()))
     exp = sorted(map(tuple, payments.lateness_batch(whole).collect()))
