@@ -1,4 +1,4 @@
-"""Fitted encoders and scalers: vocabularies, one-hot, label codes, fills, scales.
+"""Fitted encoders: vocabularies, one-hot indicators, label codes.
 
 Fitting is one aggregation whose result has one row per column (or per column
 and value) and is small by construction; applying is a projection, with the
@@ -13,9 +13,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.arith import finite_or_null
-from riskloom.operators.quantiles import median_values
-
 MISSING = "missing"
 
 
@@ -107,82 +104,3 @@ def apply_label_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> D
         side = codes.where(F.col("COLUMN_NAME") == c).select(F.col("VALUE").alias("_lv"), F.col("CODE").alias("_lc"))
         res = res.join(side, F.coalesce(F.col(c), F.lit(MISSING)) == F.col("_lv"), "left").withColumn(c, F.col("_lc")).drop("_lv", "_lc")
     return res.select(*df.columns)
-
-
-def fit_medians(
-    df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10_000
-) -> dict[str, float | None]:
-    """Median of each column's finite present values (one row per column collected).
-
-    ``exact=False`` reads every median from one sketch aggregation in a single
-    pass (rank error at most n / accuracy), which is what per-fold model fills use.
-    """
-    clean = df.select(*[finite_or_null(c).alias(c) for c in cols])
-    if not exact:
-        row = clean.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in cols]).first()
-        return {c: row[c] for c in cols}
-    rows = median_values(clean, cols, exact=exact).collect()
-    out: dict[str, float | None] = {c: None for c in cols}
-    for r in rows:
-        out[r["COLUMN_NAME"]] = r["MEDIAN"]
-    return out
-
-
-def fit_means(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    row = df.agg(*[F.avg(finite_or_null(c)).alias(c) for c in cols]).first()
-    return {c: row[c] for c in cols}
-
-
-def fill_values(df: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
-    """Missing and non-finite values replaced by the fitted constant per column."""
-    out = []
-    for c in df.columns:
-        if c in fills and fills[c] is not None:
-            out.append(F.coalesce(finite_or_null(c), F.lit(float(fills[c]))).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
-
-
-def fit_standard(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """Mean and population standard deviation per column."""
-    aggs = []
-    for c in cols:
-        aggs += [F.avg(c).alias(f"{c}__m"), F.stddev_pop(c).alias(f"{c}__s")]
-    row = df.agg(*aggs).first()
-    return {c: (row[f"{c}__m"], row[f"{c}__s"]) for c in cols}
-
-
-def apply_standard(df: DataFrame, params: Mapping[str, tuple[float, float]]) -> DataFrame:
-    """``(x - mean) / std``; 0 for a constant column."""
-    out = []
-    for c in df.columns:
-        if c in params and params[c][0] is not None:
-            m, s = params[c]
-            out.append(
-                (F.lit(0.0) if not s else (F.col(c) - F.lit(float(m))) / F.lit(float(s))).alias(c)
-            )
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
-
-
-def fit_minmax(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:
-    aggs = []
-    for c in cols:
-        aggs += [F.min(c).alias(f"{c}__lo"), F.max(c).alias(f"{c}__hi")]
-    row = df.agg(*aggs).first()
-    return {c: (row[f"{c}__lo"], row[f"{c}__hi"]) for c in cols}
-
-
-def apply_minmax(df: DataFrame, params: Mapping[str, tuple[float, float]]) -> DataFrame:
-    """``(x - min) / (max - min)``, not clipped; 0 for a constant column."""
-    out = []
-    for c in df.columns:
-        if c in params and params[c][0] is not None:
-            lo, hi = params[c]
-            rng = float(hi) - float(lo)
-            out.append((F.lit(0.0) if rng == 0 else (F.col(c) - F.lit(float(lo))) / F.lit(rng)).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)

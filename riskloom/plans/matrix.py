@@ -30,7 +30,7 @@ from riskloom.operators.clean import (
 from riskloom.operators.encode import apply_label_codes, fit_vocabulary, label_codes, one_hot
 from riskloom.plans import application as appf
 from riskloom.plans import bureau, cards, installments, pos, previous
-from riskloom.session import job_dir
+from riskloom.session import job_dir, stored
 from riskloom.sources.outputs import save_features
 from riskloom.sources.tables import read_table
 
@@ -46,18 +46,19 @@ def enrich(base: DataFrame, rollups: Sequence[DataFrame], key: str = KEY) -> Dat
     return out
 
 
-def label_encoded(df: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
-    """Text columns replaced by codes fitted on all rows (labelled and unlabelled).
+def label_encoded(df: DataFrame, app: DataFrame) -> DataFrame:
+    """``df`` with its text columns, which come from ``app``, replaced by codes fitted on all rows (labelled and unlabelled).
 
-    ``fit_on`` is the table the text columns come from (the applicant rows), so
-    fitting the codes does not have to evaluate the joined history rollups.
+    The codes are looked up beside the key alone: each lookup is a join, and carrying
+    hundreds of columns through every one of them would take longer than the rest.
     """
     cols = string_columns(df)
     if not cols:
         return df
-    source = fit_on if fit_on is not None else df
-    codes = label_codes(source.select(*cols), cols).checkpoint()
-    return apply_label_codes(df, codes, cols)
+    texts = app.select(KEY, *cols)
+    # Stored codes have a known size, so Spark broadcasts them unless they are many.
+    coded = apply_label_codes(texts, stored(label_codes(texts, cols), "label_codes"), cols)
+    return df.drop(*cols).join(coded, KEY, "left").select(*df.columns)
 
 
 def unique_clean_names(df: DataFrame) -> DataFrame:
@@ -96,15 +97,16 @@ def basic_history(tables: dict[str, DataFrame]) -> list[DataFrame]:
 
 
 def basic_matrix(tables: dict[str, DataFrame]) -> DataFrame:
-    return label_encoded(enrich(basic_applicants(tables["application"]), basic_history(tables)), fit_on=tables["application"])
+    applicants = label_encoded(basic_applicants(tables["application"]), tables["application"])
+    return enrich(applicants, basic_history(tables))
 
 
 def advanced_matrix(tables: dict[str, DataFrame], history: bool = True) -> DataFrame:
     app = appf.attach_split_statistics(appf.clean_days_employed(tables["application"]))
     raw = [c for c in tables["application"].columns]
-    base = app.select(*raw, *appf.advanced_columns(app))
+    base = label_encoded(app.select(*raw, *appf.advanced_columns(app)), tables["application"])
     if not history:
-        return label_encoded(base, fit_on=tables["application"])
+        return base
     rollups = [
         bureau.advanced_rollup(tables["bureau"]),
         previous.advanced_rollup(tables["previous_application"]),
@@ -112,7 +114,7 @@ def advanced_matrix(tables: dict[str, DataFrame], history: bool = True) -> DataF
         cards.advanced_rollup(tables["credit_card_balance"]),
         pos.advanced_rollup(tables["pos_cash_balance"]),
     ]
-    return label_encoded(enrich(base, rollups), fit_on=tables["application"])
+    return enrich(base, rollups)
 
 
 def _one_hot_application(app: DataFrame, null_category: bool) -> DataFrame:

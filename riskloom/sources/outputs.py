@@ -60,10 +60,6 @@ def save_features(df: DataFrame, path: str, partition_by: str | None = None) ->
     return path
 
 
-def load_features(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def append_results(spark: SparkSession, path: str, rows: DataFrame) -> str:
     """Append (Experiment, AUC) rows to the experiment log table, AUC to six decimals."""
     rows.select(

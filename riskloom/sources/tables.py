@@ -147,13 +147,3 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int
         return reader.parquet(path)
     folder, _, file = path.rpartition("/")
     return reader.option("pathGlobFilter", file).parquet(folder)
-
-
-def read_csv_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
-    """Read a headered CSV file; empty cells are missing. Declared schema if known."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
