@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from riskloom.functions.arith import finite_or_null, nan_to_null
 from riskloom.operators.clean import clean_name_column, downcast_plan, numeric_columns, string_columns
 from riskloom.operators.encode import label_codes, value_counts_long
+from riskloom.operators.encode import one_hot as indicators
 from riskloom.operators.folds import assign_folds, stratified_holdout
 from riskloom.operators.quantiles import quantiles
+from riskloom.session import job_dir
 from riskloom.sources.tables import read_table
 
 KEY = "SK_ID_CURR"
@@ -96,31 +98,25 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_codes(app, string_columns(app))
 
 
-def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Indicator columns each table's text columns turn into, with their row counts.
+#: Tables whose text columns become indicators.
+CODED_TABLES = ("application", "previous_application", "bureau", "bureau_balance", "pos_cash_balance", "credit_card_balance")
 
-    One row per (table, column, value) plus a ``nan`` indicator per column:
-    TABLE_NAME, COLUMN_NAME, VALUE (missing for the null indicator),
-    DUMMY_NAME and ROWS, the number of rows where the indicator is 1.
+
+def one_hot(spark: SparkSession, data_dir: str, null_category: bool = True) -> DataFrame:
+    """The applicant table with each text column replaced by one 0/1 column per value.
+
+    With ``null_category`` a missing value has a column of its own, ``COLUMN_nan``.
+    The history tables are encoded alike. All tables are stored side by side in one
+    folder, and with them ``names``, which lists the new columns of each table.
     """
-    out = None
-    for t in ("application", "previous_application", "bureau", "bureau_balance", "pos_cash_balance",
-              "credit_card_balance"):
-        df = read_table(spark, data_dir, t)
-        cols = string_columns(df)
-        counts = value_counts_long(df, cols)
-        nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).unpivot(
-            [], cols, "COLUMN_NAME", "COUNT"
-        ).select("COLUMN_NAME", F.lit(None).cast("string").alias("VALUE"), "COUNT")
-        part = counts.unionByName(nulls).select(
-            F.lit(t).alias("TABLE_NAME"),
-            "COLUMN_NAME",
-            "VALUE",
-            F.concat(F.col("COLUMN_NAME"), F.lit("_"), F.coalesce(F.col("VALUE"), F.lit("nan"))).alias("DUMMY_NAME"),
-            F.col("COUNT").cast("long").alias("ROWS"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    folder, names = job_dir(spark, "one_hot"), []
+    for table in CODED_TABLES:
+        df = read_table(spark, data_dir, table)
+        encoded, new = indicators(df, string_columns(df), null_category=null_category)
+        encoded.write.parquet(f"{folder}/{table}")
+        names += [(table, n) for n in new]
+    spark.createDataFrame(names, "TABLE_NAME string, DUMMY_NAME string").write.parquet(f"{folder}/names")
+    return spark.read.parquet(f"{folder}/application")
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -265,6 +265,22 @@ def feature_importance(spark: SparkSession, data_dir: str, rounds: int | None =
     return ranked.where(F.col("RANK") <= top) if top else ranked
 
 
+def boosted_trees_round_budget(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
+    """Validation AUC after every round of the leaf-wise and the depth-wise boosting, on the same five plain folds.
+
+    Every fit runs until its preset's patience is over. ``BEST_AUC`` is the best so far.
+    """
+    m = stored(_compact(spark, data_dir), "round_budget_matrix")
+    folds, rows = folds_for(m, stratified=False), []
+    for name, preset in (("leafwise", "standard"), ("depthwise", "depthwise")):
+        for fold, curve in cross_fit(m, _boost(preset, rounds), folds).curves.items():
+            best = None
+            for r, auc in curve:
+                best = auc if best is None else max(best, auc)
+                rows.append((name, int(fold), int(r), auc, best))
+    return spark.createDataFrame(rows, "MODEL string, FOLD int, ROUND int, VALID_AUC double, BEST_AUC double")
+
+
 def early_stopping(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Validation AUC by boosting round on a stratified 20% holdout, and the chosen round."""
     m = _advanced(spark, data_dir)

@@ -8,6 +8,10 @@ repeated key is bad. Repeated keys are found with one aggregation and matched
 back with a join on the key (adaptive execution splits a hot key's partition),
 never by gathering a key's rows into one window.
 
+A table may also come as a headered CSV file. Its lines are read as text and then
+typed like any other; a line with too few or too many cells is bad as a whole, and
+its text is kept beside the reason.
+
 Kept rows are stored as one table per source; bad rows are stored with their
 reason in a quarantine folder.
 """
@@ -19,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from riskloom.sources.outputs import exists
 from riskloom.sources.tables import SCHEMAS, SOURCE_TABLES, table_path
 
 # Key columns that must be present, per table.
@@ -35,6 +40,19 @@ REQUIRED_KEYS = {
 UNIQUE_KEY = {"application": "SK_ID_CURR", "bureau": "SK_ID_BUREAU", "previous_application": "SK_ID_PREV"}
 
 REASON = "_REASON"
+LINE = "_LINE"  # an unreadable line of a CSV file
+
+
+def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A source table as it arrived: ``name.parquet``, or else ``name.csv`` with all cells as text."""
+    path = table_path(data_dir, name)
+    if exists(spark, path):
+        return spark.read.parquet(path)
+    # Pruned columns would let broken lines pass.
+    reader = spark.read.option("header", True).option("columnPruning", False)
+    path = f"{data_dir.rstrip('/')}/{name}.csv"
+    cells = reader.csv(path).schema.add(LINE, "string")
+    return reader.schema(cells).option("columnNameOfCorruptRecord", LINE).csv(path)
 
 
 def typed(raw: DataFrame, name: str) -> DataFrame:
@@ -57,8 +75,9 @@ def typed(raw: DataFrame, name: str) -> DataFrame:
         cols.append(val.alias(f.name))
     for k in REQUIRED_KEYS.get(name, []):
         problems.insert(0, F.when(F.col(k).isNull(), F.lit(f"missing {k}")))
-    reason = F.coalesce(*problems) if problems else F.lit(None).cast("string")
-    return raw.select(*cols, reason.alias(REASON))
+    broken = F.col(LINE) if LINE in raw.columns else F.lit(None).cast("string")
+    reason = F.coalesce(F.when(broken.isNotNull(), F.lit("broken line")), *problems)
+    return raw.select(*cols, broken.alias(LINE), reason.alias(REASON))
 
 
 def with_repeated_keys(df: DataFrame, name: str) -> DataFrame:
@@ -82,9 +101,8 @@ def with_repeated_keys(df: DataFrame, name: str) -> DataFrame:
 
 def ingest_table(spark: SparkSession, data_dir: str, name: str, out_dir: str) -> tuple[int, int, int]:
     """Store kept and quarantined rows of one table; return (rows in, kept, bad)."""
-    raw = spark.read.parquet(table_path(data_dir, name))
-    tagged = with_repeated_keys(typed(raw, name), name).persist(StorageLevel.MEMORY_AND_DISK)
-    tagged.where(F.col(REASON).isNull()).drop(REASON).write.mode("overwrite").parquet(f"{out_dir}/tables/{name}")
+    tagged = with_repeated_keys(typed(read_raw(spark, data_dir, name), name), name).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged.where(F.col(REASON).isNull()).drop(REASON, LINE).write.mode("overwrite").parquet(f"{out_dir}/tables/{name}")
     tagged.where(F.col(REASON).isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
     tagged.unpersist()
     kept = spark.read.parquet(f"{out_dir}/tables/{name}").count()

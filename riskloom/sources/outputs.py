@@ -29,7 +29,7 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).schema(PREDICTION_SCHEMA).csv(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
@@ -41,7 +41,7 @@ def load_predictions(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame
     """
     parts = []
     for model, path in paths.items():
-        if _exists(spark, path):
+        if exists(spark, path):
             p = read_predictions(spark, path)
             parts.append(p.select(F.lit(model).alias("MODEL"), "SK_ID_CURR", F.col("TARGET").alias("SCORE")))
     if not parts:
