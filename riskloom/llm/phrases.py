@@ -261,6 +261,16 @@ def score_phrases(phrases: DataFrame) -> DataFrame:
     return free.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
 
+def _near_the_top(scored: DataFrame, top: int) -> DataFrame:
+    """``scored`` without phrases whose score alone tells that ``top`` others of their language come first."""
+    step = F.expr("score div 1000")
+    counts = scored.groupBy("lang", step.alias("step")).agg(F.count("*").alias("c"))
+    higher = Window.partitionBy("lang").orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    lowest = counts.withColumn("higher", F.coalesce(F.sum("c").over(higher), F.lit(0))).where(F.col("higher") < top)
+    lowest = lowest.groupBy("lang").agg(F.min("step").alias("lowest"))
+    return scored.join(broadcast_if_small(lowest), "lang").where(step >= F.col("lowest")).drop("lowest")
+
+
 def mine_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, top: int = TOP) -> DataFrame:
     """``lang, rank, phrase, a, l, r, n, score``: the ``top`` phrases of each language in ``docs(lang, text)``.
 
@@ -273,7 +283,8 @@ def mine_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
     other columns are ignored, and a table without words has no phrases.
     """
     phrases, totals = count_phrases(docs, longest, least)
-    scored = score_phrases(phrases).withColumn("part", F.xxhash64("phrase") % int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    scored = _near_the_top(stored(score_phrases(phrases), "scored_phrases"), top)
+    scored = scored.withColumn("part", F.xxhash64("phrase") % int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     best = [F.desc("score"), F.desc("a"), "phrase"]
     for group in (["lang", "part"], ["lang"]):  # first the best of each part, then the best of those
         scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*best)).cast("long")).where(F.col("rank") <= top)
