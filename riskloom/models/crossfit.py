@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.prepare import fit_preparation
@@ -83,16 +83,20 @@ def _fit_fold(learner, train: DataFrame, valid: DataFrame | None, features, augm
     return fit_models(learner, [(tr, va)])[0], prep, add, tr
 
 
-def fit_models(learner, frames: Sequence[tuple[DataFrame, DataFrame | None]]) -> list:
-    """One model per (train, validation) pair, trained side by side.
+def side_by_side(spark: SparkSession, run: Callable, items: Sequence) -> list:
+    """``run`` for each item, all at once.
 
     An iterative fit is a chain of short jobs; several chains at once keep the executors busy.
     """
+    with ThreadPoolExecutor(len(items)) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(run), items))
+
+
+def fit_models(learner, frames: Sequence[tuple[DataFrame, DataFrame | None]]) -> list:
+    """One model per (train, validation) pair, trained side by side."""
     if hasattr(learner, "fit_all"):
         return learner.fit_all(frames)
-    fit = inheritable_thread_target(frames[0][0].sparkSession)(lambda pair: learner.fit(*pair))
-    with ThreadPoolExecutor(len(frames)) as pool:
-        return list(pool.map(fit, frames))
+    return side_by_side(frames[0][0].sparkSession, lambda pair: learner.fit(*pair), frames)
 
 
 def cross_fit(

@@ -17,8 +17,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models.boosting import PRESETS, AdaBoost, BoostedTrees
-from riskloom.models.crossfit import FitResult, cross_fit, feature_columns, holdout_fit, refit_all
+from riskloom.models.boosting import PRESETS, BoostedTrees
+from riskloom.models.crossfit import FitResult, cross_fit, feature_columns, holdout_fit, refit_all, side_by_side
+from riskloom.models.joint_boosting import AdaBoost, JointTrees
 from riskloom.models.learners import (
     DecisionTree,
     ExtraTrees,
@@ -33,6 +34,8 @@ from riskloom.session import job_dir, shared_dir, stored
 from riskloom.sources.outputs import append_results, write_predictions
 
 KEY = "SK_ID_CURR"
+# Presets whose heavy leaves keep trees shallow: executors grow the trees of all folds together, with a job for each level.
+JOINT = ("standard", "pro", "seed_average", "v2")
 SEEDS = (42, 2023, 1024, 555, 999)  # seeds of the seed-averaged boosting
 
 
@@ -104,13 +107,13 @@ def run_cv(spark, name, matrix, learner, k=5, seed=42, stratified=True, augment=
     return res.scores()
 
 
-def _boost(preset: str, rounds: int | None, seed: int | None = None) -> BoostedTrees:
+def _boost(preset: str, rounds: int | None, seed: int | None = None) -> BoostedTrees | JointTrees:
     p = PRESETS[preset]
     if rounds is not None:
         p = replace(p, rounds=rounds)
     if seed is not None:
         p = replace(p, seed=seed)
-    return BoostedTrees(p)
+    return JointTrees(p) if preset in JOINT else BoostedTrees(p)
 
 
 # ---------------------------------------------------------------- cross-fitted models
@@ -181,11 +184,13 @@ def mlp_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def seed_average_cv(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """The pro boosting cross-fitted under five seeds, each with its own folds; scores averaged."""
     m = stored(with_interactions(_compact(spark, data_dir), spark, data_dir), "seed_average_matrix")
-    parts = []
-    for s in SEEDS:
-        res = cross_fit(m, _boost("seed_average", rounds, seed=s), folds_for(m, 5, s))
-        write_fit(spark, f"seed_average_cv-{s}", res)
-        parts.append(res.scores())
+
+    def scores_of(seed: int) -> DataFrame:
+        res = cross_fit(m, _boost("seed_average", rounds, seed=seed), folds_for(m, 5, seed))
+        write_fit(spark, f"seed_average_cv-{seed}", res)
+        return res.scores()
+
+    parts = side_by_side(spark, scores_of, SEEDS)
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
@@ -243,10 +248,13 @@ def ablation_experiments(spark: SparkSession, data_dir: str, rounds: int | None
     ]
     app_only = _advanced(spark, data_dir, history=False)
     runs.append(("No_Aggregations", app_only, feature_columns(app_only)))
-    rows = []
-    for name, m, f in runs:
-        res = cross_fit(m, learner, folds, features=f)
-        rows.append((name, None if res.pooled_auc is None else round(res.pooled_auc, 6)))
+
+    def pooled(run) -> tuple[str, float | None]:
+        name, m, f = run
+        auc = cross_fit(m, learner, folds, features=f).pooled_auc
+        return name, None if auc is None else round(auc, 6)
+
+    rows = side_by_side(spark, pooled, runs)
     out = spark.createDataFrame(rows, "Experiment string, AUC double")
     append_results(spark, f"{shared_dir(spark)}/experiment_log", out)  # one log for all runs
     return out
