@@ -17,9 +17,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.models.boosting import PRESETS, BoostedTrees
+from riskloom.models.boosting import PRESETS, BoostedTrees, SampledAdaBoost
 from riskloom.models.crossfit import FitResult, cross_fit, feature_columns, holdout_fit, refit_all, side_by_side
-from riskloom.models.joint_boosting import AdaBoost, JointTrees
+from riskloom.models.joint_boosting import JointTrees
 from riskloom.models.learners import (
     DecisionTree,
     ExtraTrees,
@@ -168,7 +168,7 @@ def decision_tree_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adaboost_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discrete AdaBoost of 50 stumps at rate 0.1 on the median-filled compact matrix."""
-    return run_cv(spark, "adaboost_cv", _compact(spark, data_dir), AdaBoost(), stratified=False)
+    return run_cv(spark, "adaboost_cv", _compact(spark, data_dir), SampledAdaBoost(), stratified=False)
 
 
 def logistic_regression_cv(spark: SparkSession, data_dir: str) -> DataFrame:

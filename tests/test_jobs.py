@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models.crossfit import cross_fit
-from riskloom.models.boosting import BoostedTrees, BoostPreset, auc, best_round, boost
+from riskloom.models.boosting import BoostedTrees, BoostPreset, SampledAdaBoost, auc, best_round, boost, boost_stumps
 from riskloom.models.joint_boosting import AdaBoost
 from riskloom.models.learners import Logistic
 from riskloom.models.network import NeuralNet, Ranges, log_loss, slopes
@@ -172,6 +172,14 @@ def test_auc_counts_ties_half():
     assert auc(np.array([0.1, 0.2]), np.array([1.0, 1.0])) is None
 
 
+def test_stumps_treat_gaps_as_the_median():
+    x = np.array([[1], [2], [8], [9], [10], [MISSING_CODE]], dtype=np.float32)
+    y = np.array([0, 0, 1, 1, 1, 1.0])
+    _, _, tree = next(boost_stumps(x, y, rounds=1, rate=0.1))
+    votes = tree.predict(np.array([[0], [2], [8], [MISSING_CODE]], dtype=np.float32))
+    assert list(np.sign(votes)) == [-1, -1, 1, 1]
+
+
 def test_preparation_fits_exact_medians_and_scales(spark):
     rows = [(1.0, None), (2.0, 5.0), (3.0, 7.0), (10.0, float("inf"))]
     df = spark.createDataFrame(rows, "A double, B double").withColumn("EMPTY", F.lit(None).cast("double"))
@@ -211,7 +219,7 @@ def _planted(spark, n=600, seed=7):
     return spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, SIGNAL double, NOISE double")
 
 
-@pytest.mark.parametrize("learner", [Logistic(iterations=30), BoostedTrees(BoostPreset(step=0.1, depth=3, patience=20)), AdaBoost(rounds=20), NeuralNet()])
+@pytest.mark.parametrize("learner", [Logistic(iterations=30), BoostedTrees(BoostPreset(step=0.1, depth=3, patience=20)), AdaBoost(rounds=20), SampledAdaBoost(rounds=20), NeuralNet()])
 def test_models_find_a_planted_signal(spark, learner):
     df = _planted(spark)
     lab = df.where(F.col("TARGET").isNotNull()).select("SK_ID_CURR", "TARGET")
