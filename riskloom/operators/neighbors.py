@@ -1,62 +1,126 @@
-"""Exact k-nearest-neighbour join by Euclidean distance, blocked for Spark.
+"""Exact k-nearest-neighbour join by Euclidean distance, in tasks of bounded memory.
 
-Query rows and reference rows are hashed into blocks. Each pair of a query
-block and a reference block meets in one ``cogroup`` task, which computes the
-block's distances with NumPy and emits only each query's local top ``k``; the
-global top ``k`` per query is then kept by a window partitioned by the query
-key. Every query meets every reference exactly once, so the result is exact,
-and a task holds at most one query block and one reference block (block sizes
-are chosen from the row counts). Ties in distance go to the smaller
-reference key.
+The queries are dealt out to tasks, and every task reads the references as a
+stream. It holds its queries with their nearest references so far, and looks
+closer only at references that may be nearer than a query's ``k``-th. So the
+result is exact, each query leaves its task with its final neighbours, and no
+candidates are shuffled. Ties in distance go to the smaller reference key.
 
 An optional *group* column excludes references of the query's own group, which
-is how out-of-fold neighbours are found for labelled rows.
+is how out-of-fold neighbours are found for labelled rows. With *buckets*, only
+references that share one of the query's buckets count.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-QUERY_BLOCK_ROWS = 1_000
-REF_BLOCK_ROWS = 5_000
-
-_OUT_SCHEMA = "QUERY_ID long, NEIGHBOUR_ID long, DISTANCE double"
-
-
-def _local_top_k(k: int, cols: Sequence[str]):
-    cols = list(cols)
-
-    def run(q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or r.empty:
-            return pd.DataFrame({"QUERY_ID": [], "NEIGHBOUR_ID": [], "DISTANCE": []})
-        r = r.sort_values("_id", kind="stable")
-        sq = np.zeros((len(q), len(r)), dtype=np.float64)
-        for c in cols:
-            d = q[c].to_numpy(dtype=np.float64)[:, None] - r[c].to_numpy(dtype=np.float64)[None, :]
-            sq += d * d
-        dist = np.sqrt(sq)
-        if "_grp" in q.columns:
-            same = q["_grp"].to_numpy()[:, None] == r["_grp"].to_numpy()[None, :]
-            dist = np.where(same, np.inf, dist)
-        take = min(k, dist.shape[1])
-        order = np.argsort(dist, axis=1, kind="stable")[:, :take]
-        rows = np.repeat(np.arange(dist.shape[0]), take)
-        picked = order.ravel()
-        d = dist[rows, picked]
-        keep = np.isfinite(d)
-        return pd.DataFrame(
-            {
-                "QUERY_ID": q["_id"].to_numpy()[rows][keep],
-                "NEIGHBOUR_ID": r["_id"].to_numpy()[picked][keep],
-                "DISTANCE": d[keep],
-            }
-        )
+QUERY_BLOCK_ROWS = 20_000  # queries of a task, at most about
+REF_BLOCK_ROWS = 1_000  # references compared at once
+QUERIES_AT_ONCE = 250
+NO_KEY = 2**63 - 1  # stands for a missing key, after all others
+ROUNDING = 4e-6  # share of a squared length that single precision can change, with room to spare
+
+_OUT_SCHEMA = "QUERY_ID long, NEIGHBOUR_ID long, NEIGHBOUR_RANK int, DISTANCE double, VALUE double"
+
+
+class Nearest:
+    """The ``k`` nearest references of some queries. References arrive by ascending key; rows of one query key share their ``k``."""
+
+    def __init__(self, ids: np.ndarray, groups: np.ndarray, x: np.ndarray, k: int, bucketed: bool = False):
+        self.ids, self.of = np.unique(ids, return_inverse=True)
+        self.groups, self.x, self.k, self.bucketed = groups, x, k, bucketed
+        self.length = (x * x).sum(axis=1)
+        self.kth = np.full(len(self.ids), np.inf)  # distance of each key's k-th reference so far
+        self.limit = self.kth.copy()  # squared distance that no later reference of the k nearest exceeds
+        self.found, self.waiting = [], 0
+        self.turned = np.column_stack([-2 * x, np.ones(len(x)), np.zeros(len(x))]).T.astype(np.float32)
+        self.lower(self.limit)
+
+    def lower(self, limit: np.ndarray) -> None:
+        self.limit = np.minimum(self.limit, limit)
+        self.turned[-1] = self.length * (1 - ROUNDING) - self.limit[self.of] * (1 + ROUNDING)
+
+    def may_meet(self, query: np.ndarray, ref: np.ndarray) -> np.ndarray:
+        same = (query == ref).any(axis=-1)
+        return same if self.bucketed else ~same
+
+    def add(self, ids: np.ndarray, groups: np.ndarray, values: np.ndarray, x: np.ndarray) -> None:
+        length = (x * x).sum(axis=1)
+        sides = np.column_stack([x, length * (1 - ROUNDING), np.ones(len(x))]).astype(np.float32)
+        if len(x) >= self.k and not self.found:
+            about = np.where(self.may_meet(self.groups[:, None], groups), self.turned[:-1].T @ sides[:, :-1].T, np.inf)
+            kth = np.partition(about, self.k - 1, axis=1)[:, self.k - 1]
+            limit = self.limit.copy()
+            np.minimum.at(limit, self.of, kth + self.length + 4 * ROUNDING * (length.max() + self.length))
+            self.lower(limit)
+        # Squared distances less the limits, roughly: one row for each reference.
+        ref, query = np.divmod(np.flatnonzero(sides @ self.turned <= 0), len(self.x))
+        squares = np.zeros(len(ref))
+        for a, b in zip(self.x.T, x.T):
+            gap = a[query] - b[ref]
+            squares += gap * gap
+        distance = np.sqrt(squares)
+        # A later reference at the distance of the k-th has the larger key.
+        near = (distance < self.kth[self.of[query]]) & self.may_meet(self.groups[query], groups[ref])
+        ref = ref[near]
+        self.found.append((self.of[query[near]].astype(np.int32), distance[near], ids[ref], values[ref]))
+        self.waiting += len(ref)
+        if 2 * self.waiting > self.k * len(self.ids):
+            self.settle()
+
+    def settle(self) -> tuple[np.ndarray, ...]:
+        """Keep the nearest: key number, distance, reference, its value and its rank, by key and rank."""
+        of, distance, ids, values = (np.concatenate(c) for c in zip(*self.found))
+        order = np.argsort(distance, kind="stable")
+        order = order[np.argsort(of[order].astype(np.uint16), kind="stable")]
+        of = of[order]
+        rank = np.arange(len(of)) - np.searchsorted(of, of)
+        kept = rank < self.k
+        order, of, rank = order[kept], of[kept], rank[kept]
+        self.found, self.waiting = [(of, distance[order], ids[order], values[order])], 0
+        last = rank == self.k - 1
+        self.kth[of[last]] = distance[order[last]]
+        self.lower(self.kth**2)
+        return *self.found[0], rank
+
+
+def _columns(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
+    """Keys, groups, values and the ``width`` features of some rows."""
+    ids, values, *numbers = (c.to_numpy(zero_copy_only=False) for c in batch.columns[1:])
+    return ids, np.column_stack(numbers[width:]), values, np.column_stack(numbers[:width])
+
+
+def _search(k: int, width: int, bucketed: bool, ref_rows: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, searches = [], None
+        for batch in batches:
+            is_ref = batch.column(0).to_numpy(zero_copy_only=False)
+            first = int(np.searchsorted(is_ref, True))  # queries come first
+            if first:
+                queries.append(_columns(batch.slice(0, first), width))
+            if first == len(is_ref) or not queries:
+                continue
+            if searches is None:
+                ids, groups, _, x = (np.concatenate(c) for c in zip(*queries))
+                starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))[::QUERIES_AT_ONCE]
+                searches = [Nearest(ids[a:z], groups[a:z], x[a:z], k, bucketed) for a, z in zip(starts, [*starts[1:], len(ids)])]
+            for at in range(first, len(is_ref), ref_rows):
+                refs = _columns(batch.slice(at, ref_rows), width)
+                for s in searches:
+                    s.add(*refs)
+        for s in searches or []:
+            of, distance, ids, values, rank = s.settle()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(s.ids[of], mask=s.ids[of] == NO_KEY), pa.array(ids, mask=ids == NO_KEY), pa.array((rank + 1).astype(np.int32)), pa.array(distance), pa.array(values)],
+                names=["QUERY_ID", "NEIGHBOUR_ID", "NEIGHBOUR_RANK", "DISTANCE", "VALUE"],
+            )
 
     return run
 
@@ -71,34 +135,29 @@ def knn_join(
     group: str | None = None,
     query_block_rows: int = QUERY_BLOCK_ROWS,
     ref_block_rows: int = REF_BLOCK_ROWS,
+    value: str | None = None,
+    buckets: Sequence[str] = (),
 ) -> DataFrame:
     """The ``k`` nearest references of every query row: QUERY_ID, NEIGHBOUR_ID, NEIGHBOUR_RANK, DISTANCE.
 
-    Feature columns must be present (no missing values). With ``group``,
-    references sharing the query's group value are skipped.
+    Feature columns must be present (no missing values). With ``group``, a
+    column of numbers, references sharing the query's group value are skipped.
+    With ``buckets`` instead, references must equal the query in one of these.
+    ``value`` names a column of numbers of the reference to return as VALUE.
     """
-    extra = [F.col(group).alias("_grp")] if group else []
-    # Fresh aliases on both sides, so a self-join (query and reference from one table) stays unambiguous.
-    q = query.select(F.col(query_key).cast("long").alias("_id"), *extra, *[F.col(c).cast("double").alias(c) for c in cols])
-    extra = [F.col(group).alias("_grp")] if group else []
-    r = ref.select(F.col(ref_key).cast("long").alias("_id"), *extra, *[F.col(c).cast("double").alias(c) for c in cols])
-    nq, nr = q.count(), r.count()
-    qb = max(1, math.ceil(nq / query_block_rows))
-    rb = max(1, math.ceil(nr / ref_block_rows))
-    qx = q.withColumn("_qb", F.pmod(F.xxhash64("_id"), F.lit(qb))).withColumn(
-        "_rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1)))
-    )
-    rx = r.withColumn("_rb", F.pmod(F.xxhash64("_id"), F.lit(rb))).withColumn(
-        "_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))
-    )
-    local = (
-        qx.groupBy("_qb", "_rb")
-        .cogroup(rx.groupBy("_qb", "_rb"))
-        .applyInPandas(_local_top_k(k, cols), _OUT_SCHEMA)
-    )
-    w = Window.partitionBy("QUERY_ID").orderBy(F.col("DISTANCE"), F.col("NEIGHBOUR_ID"))
-    return (
-        local.withColumn("NEIGHBOUR_RANK", F.row_number().over(w))
-        .where(F.col("NEIGHBOUR_RANK") <= k)
-        .select("QUERY_ID", "NEIGHBOUR_ID", F.col("NEIGHBOUR_RANK").cast("int"), "DISTANCE")
-    )
+    rows = query.count()
+    parts = max(math.ceil(rows / query_block_rows), min(query.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / QUERIES_AT_ONCE)), 1)
+
+    def rows_of(df: DataFrame, is_ref: bool, key: str, part: Column) -> DataFrame:
+        # Fresh names on both sides, so a self-join (query and reference from one table) stays unambiguous.
+        numbers = [value if is_ref else None, *cols, *(buckets or [group])]
+        return df.select(
+            part.alias("_part"), F.lit(is_ref).alias("_ref"), F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("_id"),
+            *[(F.col(c) if c else F.lit(None)).cast("double").alias(f"_{i}") for i, c in enumerate(numbers)],
+        )
+
+    queries = rows_of(query, False, query_key, F.pmod(F.xxhash64(F.col(query_key).cast("long")), F.lit(parts)))
+    refs = rows_of(ref, True, ref_key, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = queries.unionByName(refs).repartitionById(parts, F.col("_part").cast("int")).sortWithinPartitions("_ref", "_id")
+    found = dealt.drop("_part").mapInArrow(_search(k, len(cols), bool(buckets), ref_block_rows), _OUT_SCHEMA)
+    return found if value else found.drop("VALUE")

@@ -2,21 +2,21 @@
 labelled applicants closest to it on seven standardised features.
 
 Features are filled with medians and standardised over all applicants (both
-splits), then the exact blocked k-NN join finds each unlabelled applicant's
+splits), then the exact k-NN join finds each unlabelled applicant's
 ``k`` nearest labelled applicants; labelled applicants are scored from the
 other folds only. The approximate variant restricts candidates to shared
-random-projection buckets and bounds every bucket's work by sub-blocking it.
+random-projection buckets.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.arith import finite_or_null, ieee_div, null_if_equals
 from riskloom.operators.folds import assign_folds
-from riskloom.operators.neighbors import REF_BLOCK_ROWS, _local_top_k, knn_join
+from riskloom.operators.neighbors import knn_join
 from riskloom.operators.quantiles import median_values
 from riskloom.session import job_dir
 from riskloom.sources.outputs import write_predictions
@@ -50,77 +50,46 @@ def standardised_features(app: DataFrame) -> DataFrame:
     return filled.select(KEY, "TARGET", *out)
 
 
-def test_neighbours(feats: DataFrame, k: int = K) -> DataFrame:
+def test_neighbours(feats: DataFrame, k: int = K, value: str | None = None) -> DataFrame:
     query = feats.where(F.col("TARGET").isNull())
     ref = feats.where(F.col("TARGET").isNotNull())
-    return knn_join(query, ref, FEATURES, k).select(
-        F.col("QUERY_ID").alias(KEY), "NEIGHBOUR_ID", "NEIGHBOUR_RANK", "DISTANCE"
-    )
+    return knn_join(query, ref, FEATURES, k, value=value).withColumnRenamed("QUERY_ID", KEY)
 
 
-def neighbour_rate(pairs: DataFrame, feats: DataFrame) -> DataFrame:
-    """Mean label of each query's neighbours (SK_ID_CURR, SCORE)."""
-    labels = feats.where(F.col("TARGET").isNotNull()).select(F.col(KEY).alias("NEIGHBOUR_ID"), "TARGET")
-    return pairs.join(labels, "NEIGHBOUR_ID").groupBy(KEY).agg(F.avg(F.col("TARGET").cast("double")).alias("SCORE"))
+def neighbour_rate(pairs: DataFrame) -> DataFrame:
+    """Mean label of each query's neighbours (SK_ID_CURR, SCORE); VALUE is a neighbour's label."""
+    return pairs.groupBy(KEY).agg(F.avg("VALUE").alias("SCORE"))
 
 
 def oof_neighbour_rate(feats: DataFrame, k: int = K, folds: int = 5, seed: int = 42) -> DataFrame:
     """Labelled applicants scored from their neighbours in the other folds."""
     lab = feats.where(F.col("TARGET").isNotNull())
     with_folds = assign_folds(lab.select(KEY, "TARGET"), KEY, folds, seed, stratify="TARGET").select(KEY, "FOLD")
-    lab = lab.join(with_folds, KEY)
-    pairs = knn_join(lab, lab, FEATURES, k, group="FOLD").select(
-        F.col("QUERY_ID").alias(KEY), "NEIGHBOUR_ID", "NEIGHBOUR_RANK", "DISTANCE"
-    )
-    return neighbour_rate(pairs, feats)
+    lab = lab.join(with_folds, KEY).checkpoint()
+    return neighbour_rate(knn_join(lab, lab, FEATURES, k, group="FOLD", value="TARGET").withColumnRenamed("QUERY_ID", KEY))
 
 
 # ---------------------------------------------------------------- approximate search
 
 
 def _projection_buckets(df: DataFrame, tables: int, width: float, seed: int) -> DataFrame:
-    """One row per (row, table) with the row's random-projection bucket in that table."""
+    """The rows with their random-projection bucket in each table, BUCKET_0 and so on."""
     rng = np.random.RandomState(seed)
-    arrays = []
+    buckets = []
     for t in range(tables):
         a = rng.normal(size=len(FEATURES))
         b = rng.uniform(0, width)
         proj = sum(F.lit(float(w)) * F.col(c) for w, c in zip(a, FEATURES))
-        arrays.append(F.struct(F.lit(t).alias("_t"), F.floor((proj + F.lit(b)) / F.lit(width)).alias("_b")))
-    return df.withColumn("_tb", F.explode(F.array(*arrays))).select("*", "_tb._t", "_tb._b").drop("_tb")
-
-
-def approx_test_neighbours(
-    feats: DataFrame, k: int = K, tables: int = 4, width: float = 4.0, seed: int = 42, block_rows: int = REF_BLOCK_ROWS
-) -> DataFrame:
-    """Nearest labelled neighbours among those sharing a projection bucket with the query.
-
-    Each (table, bucket) is split into sub-blocks of about ``block_rows``
-    references, so a bucket holding many rows spreads over many tasks.
-    """
-    query = _projection_buckets(feats.where(F.col("TARGET").isNull()).select(KEY, *FEATURES), tables, width, seed)
-    ref = _projection_buckets(feats.where(F.col("TARGET").isNotNull()).select(KEY, *FEATURES), tables, width, seed)
-    sizes = ref.groupBy("_t", "_b").agg(F.count(F.lit(1)).alias("_n")).select(
-        "_t", "_b", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("_nsb")
-    )
-    q = query.join(sizes, ["_t", "_b"]).withColumn("_sb", F.explode(F.sequence(F.lit(0), F.col("_nsb") - 1)))
-    r = ref.join(sizes, ["_t", "_b"]).withColumn("_sb", F.pmod(F.xxhash64(KEY), F.col("_nsb")))
-    def side(df: DataFrame) -> DataFrame:
-        keys = [F.col(c).alias(c) for c in ("_t", "_b", "_sb")]
-        return df.select(*keys, F.col(KEY).cast("long").alias("_id"), *[F.col(c).alias(c) for c in FEATURES])
-
-    local = (
-        side(q).groupBy("_t", "_b", "_sb")
-        .cogroup(side(r).groupBy("_t", "_b", "_sb"))
-        .applyInPandas(_local_top_k(k, FEATURES), "QUERY_ID long, NEIGHBOUR_ID long, DISTANCE double")
-    )
-    best = local.groupBy("QUERY_ID", "NEIGHBOUR_ID").agg(F.min("DISTANCE").alias("DISTANCE"))
-    w = Window.partitionBy("QUERY_ID").orderBy("DISTANCE", "NEIGHBOUR_ID")
-    return (
-        best.withColumn("NEIGHBOUR_RANK", F.row_number().over(w))
-        .where(F.col("NEIGHBOUR_RANK") <= k)
-        .select(F.col("QUERY_ID").alias(KEY), "NEIGHBOUR_ID", F.col("NEIGHBOUR_RANK").cast("int"), "DISTANCE")
-    )
+        buckets.append(F.floor((proj + F.lit(b)) / F.lit(width)).alias(f"BUCKET_{t}"))
+    return df.select("*", *buckets)
+
+
+def approx_test_neighbours(feats: DataFrame, k: int = K, tables: int = 4, width: float = 4.0, seed: int = 42, value: str | None = None) -> DataFrame:
+    """Nearest labelled neighbours among those sharing a projection bucket with the query."""
+    rows = _projection_buckets(feats, tables, width, seed)
+    query, ref = rows.where(F.col("TARGET").isNull()), rows.where(F.col("TARGET").isNotNull())
+    found = knn_join(query, ref, FEATURES, k, value=value, buckets=[f"BUCKET_{t}" for t in range(tables)])
+    return found.withColumnRenamed("QUERY_ID", KEY)
 
 
 # ---------------------------------------------------------------- jobs
@@ -140,7 +109,7 @@ def knn_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate among each unlabelled applicant's 500 nearest labelled applicants."""
     feats = _features(spark, data_dir)
-    test = neighbour_rate(test_neighbours(feats), feats)
+    test = neighbour_rate(test_neighbours(feats, value="TARGET")).checkpoint()
     path = job_dir(spark, "knn_target_mean")
     oof_neighbour_rate(feats).write.mode("overwrite").parquet(f"{path}/oof")
     write_predictions(test, f"{path}/predictions", score="SCORE")
@@ -150,7 +119,7 @@ def knn_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_knn_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbour default rate from bucketed approximate search, for very large tables."""
     feats = _features(spark, data_dir)
-    test = neighbour_rate(approx_test_neighbours(feats), feats)
+    test = neighbour_rate(approx_test_neighbours(feats, value="TARGET")).checkpoint()
     write_predictions(test, f"{job_dir(spark, 'approx_knn_target_mean')}/predictions", score="SCORE")
     return test
 

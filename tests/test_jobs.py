@@ -50,6 +50,18 @@ def test_knn_join_equals_brute_force(spark, blocks):
     assert excl == brute_knn(pdf, pdf, ["a", "b"], 5, group="g")
 
 
+def test_neighbour_search_shuffles_no_candidates(spark):
+    pdf = pd.DataFrame({"id": range(40), "a": np.arange(40) % 7.0, "p": np.arange(40) % 2, "q": np.arange(40) % 3, "y": np.arange(40) % 5})
+    df = spark.createDataFrame(pdf)
+    found = knn_join(df, df, ["a"], 4, "id", "id", query_block_rows=9, ref_block_rows=6, value="y", buckets=["p", "q"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("MapInArrow")]  # the search is the last step
+    rows = found.collect()
+    assert all(r.VALUE == r.NEIGHBOUR_ID % 5 for r in rows)
+    want = [x for i in range(40) for x in brute_knn(pdf[pdf.id == i], pdf[(pdf.p == i % 2) | (pdf.q == i % 3)], ["a"], 4)]
+    assert sorted((r.QUERY_ID, r.NEIGHBOUR_ID, r.NEIGHBOUR_RANK) for r in rows) == want
+
+
 def _instalment_rows():
     # Made-up instalment records: repeats, an unpaid row, and a row recorded weeks late.
     t0 = dt.datetime(2018, 3, 1, 12, tzinfo=dt.timezone.utc)
