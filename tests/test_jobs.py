@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import os
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -203,6 +204,16 @@ def test_preparation_fits_exact_medians_and_scales(spark):
     assert ranged.fills == {"A": 4.0, "B": 6.0} and ranged.scales == {"A": (1.0, 10.0), "B": (5.0, 7.0)}
 
 
+def test_network_scales_many_columns_in_little_memory():
+    x = np.random.default_rng(1).normal(size=(5000, 400)).astype(np.float32)
+    tracemalloc.start()
+    scaled = Ranges.of(x).scaled(x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scaled.min() == 0 and scaled.max() == 1
+    assert peak < 2 * x.nbytes
+
+
 def test_network_scales_and_slopes():
     gap = MISSING_CODE
     x = np.array([[1, gap, 4], [3, gap, 4], [gap, gap, gap], [8, gap, 4]], np.float32)
