@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models.crossfit import cross_fit
-from riskloom.models.boosting import BoostedTrees, BoostPreset, SampledAdaBoost, auc, best_round, boost, boost_stumps
+from riskloom.models.boosting import BoostedTrees, BoostPreset, Histograms, SampledAdaBoost, auc, best_round, boost, boost_stumps
 from riskloom.models.joint_boosting import AdaBoost
 from riskloom.models.learners import Logistic
 from riskloom.models.network import NeuralNet, Ranges, log_loss, slopes
@@ -185,6 +185,24 @@ def test_auc_counts_ties_half():
     assert auc(np.array([0.1, 0.2]), np.array([1.0, 1.0])) is None
 
 
+def test_histograms_count_several_features_together():
+    rng = np.random.default_rng(2)
+    sizes = [1, *[2] * 25, *[4] * 7, *[9] * 3, *[500] * 5]
+    x = np.stack([rng.integers(0, n, 3000) for n in sizes], axis=1).astype(np.float32)
+    x[rng.random(x.shape) < 0.01] = MISSING_CODE
+    x[:, :12] = np.abs(x[:, :12]) % 2  # without gaps, two cells each
+    data, rows = Histograms(x), np.flatnonzero(rng.random(3000) < 0.7)
+    g, h = rng.normal(size=(2, 3000))
+    seen = {}
+    for pack, found in zip(data.packs, data.sums(rows, g, h)):
+        for i, j in enumerate(pack.features):
+            cells = data.cells[j, rows]
+            plain = np.stack([np.bincount(cells, w, 64) for w in (g[rows], h[rows], np.ones(len(rows)))])
+            seen[int(j)] = np.allclose(found[:, i, : len(pack.used[i])], plain[:, pack.used[i]])
+    assert all(seen.values()) and set(seen) == {j for j in range(x.shape[1]) if len(np.unique(x[:, j])) > 1}
+    assert sum(len(pack.codes) for pack in data.packs) < x.shape[1] / 2
+
+
 def test_stumps_treat_gaps_as_the_median():
     x = np.array([[1], [2], [8], [9], [10], [MISSING_CODE]], dtype=np.float32)
     y = np.array([0, 0, 1, 1, 1, 1.0])
