@@ -18,7 +18,7 @@ from riskloom.models.learners import Logistic
 from riskloom.models.network import NeuralNet, Ranges, log_loss, slopes
 from riskloom.models.prepare import MISSING_CODE, fit_preparation
 from riskloom.operators.folds import assign_folds
-from riskloom.operators.neighbors import knn_join
+from riskloom.operators.neighbors import Nearest, halved, knn_join
 from riskloom.plans import matrix as mx
 from riskloom.plans import scores
 from riskloom.sources.tables import SCHEMAS
@@ -63,6 +63,27 @@ def test_neighbour_search_shuffles_no_candidates(spark):
     assert sorted((r.QUERY_ID, r.NEIGHBOUR_ID, r.NEIGHBOUR_RANK) for r in rows) == want
 
 
+def test_neighbour_search_shuffles_no_references(spark):
+    df = spark.createDataFrame([(i, float(i % 7)) for i in range(40)], "id long, a double")
+    plan = knn_join(df, df, ["a"], 4, "id", "id", query_block_rows=9)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Scan")]  # from the stored references to the search
+
+
+def test_nearest_takes_references_in_any_order():
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 6, size=(400, 2)).astype(float)  # small grid: many exact distance ties
+    ids, groups, order = np.arange(400), np.zeros((400, 1)), rng.permutation(400)
+    for rows in halved(x, ids, 30):
+        search = Nearest(ids[rows], groups[rows] + 1, x[rows], 8)
+        for part in np.array_split(order, 9):
+            part = part[search.in_reach(x[part])]
+            search.add(ids[part], groups[part], np.zeros(len(part)), x[part])
+        of, _, found, _, rank = search.settle()
+        for i, query in enumerate(search.ids):
+            distance = np.sqrt(((x - x[query]) ** 2).sum(axis=1))
+            assert found[of == i].tolist() == np.lexsort((ids, distance))[:8].tolist()
+
+
 def _instalment_rows():
     # Made-up instalment records: repeats, an unpaid row, and a row recorded weeks late.
     t0 = dt.datetime(2018, 3, 1, 12, tzinfo=dt.timezone.utc)
