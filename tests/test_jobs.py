@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models.crossfit import cross_fit
-from riskloom.models.boosting import BoostedTrees, BoostPreset, Histograms, SampledAdaBoost, auc, best_round, boost, boost_stumps
+from riskloom.models.boosting import BoostedTrees, BoostPreset, Histograms, SampledAdaBoost, Slopes, auc, best_round, boost, boost_stumps, grow
 from riskloom.models.joint_boosting import AdaBoost
 from riskloom.models.learners import Logistic
 from riskloom.models.network import NeuralNet, Ranges, log_loss, slopes
@@ -224,6 +224,26 @@ def test_histograms_count_several_features_together():
     assert sum(len(pack.codes) for pack in data.packs) < x.shape[1] / 2
 
 
+def test_one_pass_sums_both_derivatives():
+    rng = np.random.default_rng(3)
+    data, rows = Histograms(rng.integers(0, 40, (5000, 6)).astype(np.float32)), np.flatnonzero(rng.random(5000) < 0.8)
+    prob, y = rng.uniform(0.01, 0.5, 5000), rng.integers(0, 2, 5000)
+    slopes = Slopes(prob - y, prob * (1 - prob))
+    for joint, plain in zip(data.sums(rows, slopes.both), data.sums(rows, slopes.g, slopes.h)):
+        assert np.allclose(slopes.parted(joint), plain, atol=0.02)
+
+
+def test_leaves_too_light_to_split_are_not_summed(monkeypatch):
+    x = np.repeat([[0.0], [1.0]], 500, axis=0).astype(np.float32)
+    x = np.hstack([x, np.tile([[0.0], [1.0]], (500, 1)).astype(np.float32)])
+    data, summed = Histograms(x), []
+    sums = data.sums
+    monkeypatch.setattr(data, "sums", lambda rows, *w, **k: summed.append(len(rows)) or sums(rows, *w, **k))
+    slopes = Slopes(np.where(x[:, 0] > 0, 0.5, -0.5), np.full(1000, 0.1))
+    tree = grow(data, slopes, np.arange(1000), np.ones(2, dtype=bool), BoostPreset(min_weight=40))
+    assert summed == [1000] and sorted(tree.value)[0] < 0 < sorted(tree.value)[-1] and len(tree.value) == 3
+
+
 def test_stumps_treat_gaps_as_the_median():
     x = np.array([[1], [2], [8], [9], [10], [MISSING_CODE]], dtype=np.float32)
     y = np.array([0, 0, 1, 1, 1, 1.0])
