@@ -16,7 +16,7 @@ from riskloom.models.boosting import BoostedTrees, BoostPreset, Histograms, Samp
 from riskloom.models.joint_boosting import AdaBoost
 from riskloom.models.learners import Logistic
 from riskloom.models.network import NeuralNet, Ranges, log_loss, slopes
-from riskloom.models.prepare import MISSING_CODE, fit_preparation
+from riskloom.models.prepare import MISSING_CODE, fit_preparation, fit_preparations
 from riskloom.operators.folds import assign_folds
 from riskloom.operators.neighbors import Nearest, halved, knn_join
 from riskloom.plans import matrix as mx
@@ -263,6 +263,20 @@ def test_preparation_fits_exact_medians_and_scales(spark):
     assert ranged.fills == {"A": 4.0, "B": 6.0} and ranged.scales == {"A": (1.0, 10.0), "B": (5.0, 7.0)}
 
 
+def test_preparations_of_all_folds_equal_those_of_each(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i % 3, float(rng.integers(0, 9)), None if rng.random() < 0.3 else float(rng.normal()), 1.0 if i % 3 == 1 else None)
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "FOLD int, A double, B double, ONE_FOLD double").cache()
+    names = ["A", "B", "ONE_FOLD"]
+    for mode in ("median", "median_standard", "mean_minmax"):
+        for f, prep in fit_preparations(df, names, mode, [0, 1, 2]).items():
+            alone = fit_preparation(df.where(F.col("FOLD") != f), names, mode)
+            assert prep.features == alone.features == (names[:2] if f == 1 else names)
+            assert prep.fills == (pytest.approx(alone.fills) if mode == "mean_minmax" else alone.fills)
+            assert {c: pytest.approx(v) for c, v in alone.scales.items()} == prep.scales
+
+
 def test_network_scales_many_columns_in_little_memory():
     x = np.random.default_rng(1).normal(size=(5000, 400)).astype(np.float32)
     tracemalloc.start()
