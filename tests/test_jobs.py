@@ -5,6 +5,8 @@ import math
 import os
 import tempfile
 import tracemalloc
+from threading import Barrier
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,7 @@ from riskloom.models.prepare import MISSING_CODE, fit_preparation, fit_preparati
 from riskloom.operators.folds import assign_folds
 from riskloom.operators.neighbors import Nearest, halved, knn_join
 from riskloom.plans import matrix as mx
-from riskloom.plans import scores
+from riskloom.plans import modelling, scores
 from riskloom.sources.tables import SCHEMAS
 from riskloom.streaming import payments
 
@@ -361,3 +363,17 @@ def test_final_boosting_fit_takes_every_row(spark):
     whole = [t for _, _, t in boost(x, y, x[:0], y[:0], preset)]
     assert len(model.trees) == len(whole) == 12
     assert np.allclose(sum(t.predict(x) for t in model.trees), sum(t.predict(x) for t in whole))
+
+
+def test_both_models_of_the_round_budget_are_fitted_at_once(spark, monkeypatch):
+    both = Barrier(2, timeout=30)
+
+    def fit(matrix, learner, folds):
+        both.wait()
+        return SimpleNamespace(curves={0: [(1, 0.6), (2, 0.5)]} if learner.preset.depth == 6 else {0: [(1, 0.7)]})
+
+    matrix = spark.createDataFrame([(1, 0), (2, 1)], "SK_ID_CURR long, TARGET int")
+    monkeypatch.setattr(modelling, "_compact", lambda *_: matrix)
+    monkeypatch.setattr(modelling, "cross_fit", fit)
+    found = [tuple(r) for r in modelling.boosted_trees_round_budget(spark, "").collect()]
+    assert found == [("leafwise", 0, 1, 0.7, 0.7), ("depthwise", 0, 1, 0.6, 0.6), ("depthwise", 0, 2, 0.5, 0.6)]
